@@ -138,3 +138,16 @@ def basal_energy(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_health(spark: SparkSession, root: str) -> DataFrame:
     return H.enrich_health(extract_attributes(spark, root), tables.profiles(spark, root))
+
+
+# Same result as current_notes, in plain SQL over the raw uploads table.
+CURRENT_NOTES_SQL = """
+SELECT subject_id, nome_arquivo,
+       split_part(nome_arquivo, '.', 1) AS data_referencia,
+       upload_id, uploaded_at, text
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject_id, nome_arquivo
+                               ORDER BY uploaded_at DESC, upload_id DESC) AS rn
+  FROM note_files
+) WHERE rn = 1
+"""

@@ -170,3 +170,50 @@ def recent_meals(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_quantities(spark: SparkSession, root: str) -> DataFrame:
     return R.audit_quantities(B.enrich_meals(spark, root))
+
+
+# Same result as late_uploads_report, in plain SQL over the raw uploads table.
+LATE_UPLOADS_SQL = """
+WITH u AS (
+  SELECT DISTINCT upload_id, subject_id, nome_arquivo, uploaded_at FROM note_files
+), d AS (
+  SELECT *, try_strptime(split_part(nome_arquivo, '.', 1), '%Y-%m-%d')::DATE AS dia
+  FROM u
+  WHERE regexp_matches(split_part(nome_arquivo, '.', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+), r AS (
+  SELECT *, date_diff('day', dia, CAST(uploaded_at AS DATE)) AS atraso,
+         row_number() OVER (PARTITION BY subject_id, nome_arquivo ORDER BY uploaded_at, upload_id) AS n
+  FROM d WHERE dia IS NOT NULL
+)
+SELECT subject_id, count(*) AS uploads,
+       count(*) FILTER (WHERE atraso > 1) AS atrasados,
+       max(atraso) AS atraso_max,
+       count(*) FILTER (WHERE n > 1) AS reenvios
+FROM r GROUP BY subject_id
+"""
+
+# Same result as note_streaks: islands of consecutive note days per subject.
+NOTE_STREAKS_SQL = """
+WITH cur AS (
+  SELECT subject_id, nome_arquivo FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id, nome_arquivo
+                                 ORDER BY uploaded_at DESC, upload_id DESC) AS rn
+    FROM note_files) WHERE rn = 1
+), days AS (
+  SELECT DISTINCT subject_id,
+         try_strptime(split_part(nome_arquivo, '.', 1), '%Y-%m-%d')::DATE AS d
+  FROM cur
+  WHERE regexp_matches(split_part(nome_arquivo, '.', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+), runs AS (
+  SELECT subject_id, d,
+         d - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY d) AS INTEGER) AS grp
+  FROM days WHERE d IS NOT NULL
+), islands AS (
+  SELECT subject_id, grp, count(*) AS len, min(d) AS start, max(d) AS stop
+  FROM runs GROUP BY subject_id, grp
+)
+SELECT subject_id, sum(len)::BIGINT AS dias, max(len) AS maior_sequencia,
+       arg_min(start, (-len, start)) AS inicio_maior,
+       arg_max(len, stop) AS ultima_sequencia
+FROM islands GROUP BY subject_id
+"""
