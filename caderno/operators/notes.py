@@ -142,6 +142,16 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNull())
 
 
+def _if_accepted(values: Column) -> Column:
+    """``values`` for accepted notes, NULL (so a generator emits nothing) for rejected ones.
+
+    Selecting inside the generator instead of with a ``filter`` matters: a
+    filter would be pushed below the parse projection with the parse
+    expressions substituted into it, and every row would be parsed twice.
+    """
+    return F.when(F.col("reject_reason").isNull(), values)
+
+
 def split_sections(parsed: DataFrame) -> DataFrame:
     """One row per kept line: section_no, line_no, title and the unchanged line."""
     sections = parsed.select(*NOTE_KEY, F.explode("sections").alias("s"))
@@ -173,15 +183,16 @@ def extract_checklist(parsed: DataFrame) -> DataFrame:
 
 def quarantine_notes(parsed: DataFrame) -> DataFrame:
     """Rejected notes with the reason and line of their first offending checklist line."""
-    return parsed.filter(F.col("reject_reason").isNotNull()).select(
-        *NOTE_KEY, F.col("reject_reason").alias("reason"), F.col("reject_line").alias("line")
+    reject = F.struct(F.col("reject_reason").alias("reason"), F.col("reject_line").alias("line"))
+    return parsed.select(
+        *NOTE_KEY, F.inline(F.when(F.col("reject_reason").isNotNull(), F.array(reject)))
     )
 
 
 def _section_items(parsed: DataFrame, title: str) -> DataFrame:
     items = F.filter("checklist", lambda e: e["title"] == title)
-    return accepted(parsed).select(
-        *NOTE_KEY, "data_referencia", F.posexplode(items).alias("ordem", "e")
+    return parsed.select(
+        *NOTE_KEY, "data_referencia", F.posexplode(_if_accepted(items)).alias("ordem", "e")
     )
 
 
@@ -245,8 +256,8 @@ def extract_attributes(parsed: DataFrame) -> DataFrame:
         labelled,
         lambda e, i: F.struct(e["tipo"].alias("tipo"), i.alias("pos"), e["line"].alias("line")),
     )
-    rows = accepted(parsed).select(
-        *NOTE_KEY, "data_referencia", F.array_sort(positioned).alias("labels")
+    rows = parsed.select(
+        *NOTE_KEY, "data_referencia", _if_accepted(F.array_sort(positioned)).alias("labels")
     )
     last_per_key = F.filter(
         "labels",
@@ -273,4 +284,5 @@ def extract_reflections(parsed: DataFrame) -> DataFrame:
         last.isNotNull(),
         F.array_join(F.slice(last["lines"], 2, F.greatest(F.size(last["lines"]) - 1, F.lit(0))), "\n"),
     )
-    return accepted(parsed).select(*NOTE_KEY, "data_referencia", body.alias("descricao"))
+    one_row = F.array(F.struct(body.alias("descricao")))
+    return parsed.select(*NOTE_KEY, "data_referencia", F.inline(_if_accepted(one_row)))

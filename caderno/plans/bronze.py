@@ -13,12 +13,25 @@ from caderno.operators import health as H
 from caderno.operators import meals as M
 from caderno.operators import notes as N
 from caderno.sources import tables
+from caderno.sources.lake import default_root, ensure_checkpoint_dir
 
 
 def parsed_notes(spark: SparkSession, root: str) -> DataFrame:
     return N.parse_notes(N.current_notes(tables.note_files(spark, root)))
 
 
+def shared_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed notes written once to the checkpoint folder, for plans with several branches.
+
+    Without it each branch (items for the dimension, items for the fact,
+    attributes for health) would scan, fold and parse the notes again. The
+    checkpoint is reliable (shared storage), so a lost executor does not
+    force a re-parse; ``spark.checkpoint.dir`` is used when set.
+    """
+    ensure_checkpoint_dir(spark, f"{default_root(spark)}/_checkpoints")
+    return parsed_notes(spark, root).checkpoint(eager=True)
+
+
 def current_notes(spark: SparkSession, root: str) -> DataFrame:
     return N.current_notes(tables.note_files(spark, root))
 

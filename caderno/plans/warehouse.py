@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from caderno.operators import dimensions as D
 from caderno.operators import facts as FT
+from caderno.operators import health as H
+from caderno.operators import meals as M
 from caderno.operators import notes as N
 from caderno.operators import reports as R
 from caderno.plans import bronze as B
@@ -53,9 +55,14 @@ def load_unit_dlq(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _items_and_dimension(spark: SparkSession, root: str, parsed: DataFrame | None = None):
+    parsed = B.shared_parse(spark, root) if parsed is None else parsed
+    items = M.enrich_meals(N.extract_meals(parsed))
+    return items, D.load_food_dimension(items, tables.food_catalog(spark, root))
+
+
 def build_diet_fact(spark: SparkSession, root: str) -> DataFrame:
-    items = B.enrich_meals(spark, root)
-    dim = D.load_food_dimension(items, tables.food_catalog(spark, root))
+    items, dim = _items_and_dimension(spark, root)
     return FT.diet_fact(items, dim)
 
 
@@ -72,17 +79,16 @@ def _activity_ids(spark: SparkSession, root: str, dim: DataFrame, subjects: Data
 
 
 def daily_activity_hours(spark: SparkSession, root: str) -> DataFrame:
-    items = B.enrich_meals(spark, root)
-    dim = D.load_food_dimension(items, tables.food_catalog(spark, root))
+    items, dim = _items_and_dimension(spark, root)
     fact = FT.diet_fact(items, dim)
     return FT.daily_activity_hours(fact, _activity_ids(spark, root, dim, fact))
 
 
 def build_health_fact(spark: SparkSession, root: str) -> DataFrame:
-    items = B.enrich_meals(spark, root)
-    dim = D.load_food_dimension(items, tables.food_catalog(spark, root))
+    parsed = B.shared_parse(spark, root)
+    items, dim = _items_and_dimension(spark, root, parsed)
     fact = FT.diet_fact(items, dim)
-    health = B.enrich_health(spark, root)
+    health = H.enrich_health(N.extract_attributes(parsed), tables.profiles(spark, root))
     daily = FT.daily_measures(fact, _activity_ids(spark, root, dim, health))
     return FT.health_fact(health, daily)
 
@@ -92,8 +98,7 @@ def daily_macros(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_detail(spark: SparkSession, root: str) -> DataFrame:
-    items = B.enrich_meals(spark, root)
-    dim = D.load_food_dimension(items, tables.food_catalog(spark, root))
+    items, dim = _items_and_dimension(spark, root)
     return R.day_detail(FT.diet_fact(items, dim), dim)
 
 
@@ -118,8 +123,7 @@ def monthly_top_foods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_food_backlog(spark: SparkSession, root: str) -> DataFrame:
-    items = B.enrich_meals(spark, root)
-    dim = D.load_food_dimension(items, tables.food_catalog(spark, root))
+    items, dim = _items_and_dimension(spark, root)
     return R.unknown_food_backlog(items, FT.diet_fact(items, dim), dim)
 
 
@@ -153,7 +157,7 @@ def approx_calorie_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_frequent_foods(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_frequent_foods(B.enrich_meals(spark, root))
+    return R.approx_frequent_foods(M.enrich_meals(N.extract_meals(B.shared_parse(spark, root))))
 
 
 def preview_table(spark: SparkSession, root: str) -> DataFrame:
