@@ -119,13 +119,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
     Matched target rows take every non-key source column, NULLs included;
     other target columns stay. Unmatched source rows are inserted with NULL in
-    the columns the source lacks. NULL keys never match. Source keys must be
-    unique; use :func:`require_unique_keys` first.
+    the columns the source lacks. NULL keys never match: target rows with a
+    NULL key stay as they are, and source rows with a NULL key are set aside
+    (see :func:`unmergeable_rows`), since inserting them would add a new row
+    on every merge. Source keys must be unique; use :func:`require_unique_keys`.
     """
     keys = list(keys)
     src_cols = [c for c in source.columns if c not in keys]
     t = target.withColumn("_in_target", F.lit(True))
-    s = source.withColumn("_in_source", F.lit(True))
+    s = source.filter(_all_keys_present(keys)).withColumn("_in_source", F.lit(True))
     t_alias, s_alias = t.alias("t"), s.alias("s")
     cond = None
     for k in keys:
@@ -144,6 +146,18 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return j.select(*out)
 
 
+def _all_keys_present(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def unmergeable_rows(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows an upsert sets aside: those with a NULL key."""
+    return source.filter(~_all_keys_present(keys))
+
+
 def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source key values that occur more than once (empty when the source is mergeable)."""
     return source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
