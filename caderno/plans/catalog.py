@@ -10,6 +10,7 @@ from caderno.functions.dates import strict_date
 from caderno.functions.text import food_key, pair_key
 from caderno.operators import catalog as C
 from caderno.operators import dimensions as D
+from caderno.operators import estimation as E
 from caderno.plans import bronze as B
 from caderno.sources import tables
 
@@ -59,6 +60,35 @@ def food_enrichment_cycle(spark: SparkSession, root: str) -> DataFrame:
     return C.apply_reviews(enriched, tables.food_reviews(spark, root))
 
 
+def food_category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Category and nutrients of pending foods, learned from the reviewed foods.
+
+    Reviews are applied first, so every human-reviewed food is a label.
+    """
+    reviewed = C.apply_reviews(tables.food_catalog(spark, root), tables.food_reviews(spark, root))
+    return E.estimate_foods(reviewed)
+
+
+def call_nutrient_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Batch requests for the pending foods and the raw replies of the in-cluster estimator.
+
+    Replies have the stored-reply shape (response_id, request_id, attempt,
+    requested_ids, body, received_at), so they pass through the same
+    validation as an external service's replies.
+    """
+    reviewed = C.apply_reviews(tables.food_catalog(spark, root), tables.food_reviews(spark, root))
+    requests = C.build_requests(reviewed)
+    replies = E.replies_from_estimates(requests, E.estimate_foods(reviewed), F.current_timestamp())
+    return replies.select(
+        F.col("request_id").alias("response_id"),
+        "request_id",
+        F.lit(1).alias("attempt"),
+        "requested_ids",
+        "body",
+        "received_at",
+    )
+
+
 def _daily_unit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Items per (food, day, unit), dated items with a food only; a partial aggregation."""
     items = B.enrich_meals(spark, root)
