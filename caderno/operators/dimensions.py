@@ -8,10 +8,12 @@ shuffle, and the per-food ranking sees at most a handful of units per food.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caderno.functions.dates import strict_date
 from caderno.functions.text import food_key, pair_key
 
 PENDING = "PENDENTE"
@@ -166,3 +168,81 @@ def new_dlq_rows(items: DataFrame, stored: DataFrame, now: Column) -> DataFrame:
 def load_unit_dlq(items: DataFrame, stored: DataFrame, now: Column) -> DataFrame:
     """Stored dead-letter rows unchanged plus unseen alternate pairs, counts frozen."""
     return stored.select(*DLQ_COLUMNS).unionByName(new_dlq_rows(items, stored, now))
+
+
+def daily_unit_counts(items: DataFrame) -> DataFrame:
+    """Items per (food, day, unit) over dated items with a food; a partial aggregation."""
+    dated = items.select("alimento", "unidade", strict_date(F.col("data_referencia")).alias("dia"))
+    return (
+        dated.filter(F.col("dia").isNotNull() & F.col("alimento").isNotNull())
+        .groupBy("alimento", "dia", "unidade")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def replay_food_dimension(items: DataFrame) -> DataFrame:
+    """The dimension daily loads build from an empty start: each food on its first day, with
+    the leading unit among that day's items, frozen afterwards."""
+    daily = daily_unit_counts(items)
+    first = daily.groupBy("alimento").agg(F.min("dia").alias("primeiro_dia"))
+    that_day = daily.join(first, "alimento").filter(F.col("dia") == F.col("primeiro_dia"))
+    lead = canonical_unit(that_day.select("alimento", "unidade", F.col("n").alias("quantidade")))
+    return lead.join(first, "alimento").select(
+        food_key(F.col("alimento")).alias("id_alimento"),
+        F.col("alimento").alias("nome_alimento"),
+        F.col("unidade").alias("unidade_de_medida"),
+        reference_quantity(F.col("unidade")).alias("quantidade_referencia"),
+        F.lit(PENDING).alias("status"),
+        "primeiro_dia",
+    )
+
+
+_REPLAY_SCHEMA = "alimento STRING, unidade STRING, quantidade BIGINT, primeiro_dia DATE"
+
+
+def _replay_alternates(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One food's daily unit counts, in day order, to the pairs first ranked below the leader.
+
+    The group is pre-aggregated to (day, unit) rows, so its size is bounded
+    by the food's days times its units, not by its item count.
+    """
+    food = pdf["alimento"].iloc[0]
+    ordered = pdf.sort_values("dia", kind="stable")
+    days = ordered["dia"].tolist()
+    units = [None if pd.isna(u) else u for u in ordered["unidade"].tolist()]
+    counts_in = ordered["n"].astype("int64").tolist()
+    counts: dict = {}
+    stored: dict = {}
+    i, total = 0, len(days)
+    while i < total:
+        day = days[i]
+        while i < total and days[i] == day:
+            counts[units[i]] = counts.get(units[i], 0) + counts_in[i]
+            i += 1
+        if len(counts) < 2:
+            continue
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+        for unit, n in ranked[1:]:
+            if unit not in stored:
+                stored[unit] = (n, day)
+    out = [(food, u, n, d) for u, (n, d) in stored.items()]
+    return pd.DataFrame(out, columns=["alimento", "unidade", "quantidade", "primeiro_dia"])
+
+
+def replay_unit_dlq(items: DataFrame) -> DataFrame:
+    """The dead-letter table daily loads build from an empty start, counts frozen at first insertion.
+
+    Each food's (day, unit) counts are replayed in day order by one Python
+    function per food (``applyInPandas``); the ranking needs the running
+    counts of every unit, which is sequential state per food.
+    """
+    daily = daily_unit_counts(items)
+    pairs = daily.groupBy("alimento").applyInPandas(_replay_alternates, _REPLAY_SCHEMA)
+    return pairs.select(
+        F.col("alimento").alias("nome_alimento"),
+        F.col("unidade").alias("unidade_observada"),
+        pair_key(F.col("alimento"), F.col("unidade")).alias("id_alimento_dlq"),
+        "quantidade",
+        "primeiro_dia",
+        F.lit(ALTERNATE_REASON).alias("motivo"),
+    )

@@ -239,23 +239,31 @@ def rejected_notes_report(rejects: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def late_uploads_report(note_files: DataFrame) -> DataFrame:
-    """Per subject: uploads, late ones (> 1 day), the greatest delay, and re-sends."""
+    """Per subject: uploads, late ones (> 1 day), the greatest delay, and re-sends.
+
+    Every file has exactly one first upload, so re-sends are uploads minus
+    distinct files. Two partial aggregations (per file, then per subject)
+    replace a window per file, so a file re-sent any number of times is
+    pre-summed in every task instead of gathered into one.
+    """
     uploads = note_files.dropDuplicates(["upload_id"]).select(
         "subject_id",
         "nome_arquivo",
-        "upload_id",
         "uploaded_at",
         strict_date(F.substring_index("nome_arquivo", ".", 1)).alias("_d"),
     ).filter(F.col("_d").isNotNull())
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86400).cast("int"))
     delay = F.datediff(utc_day, F.col("_d"))
-    first = Window.partitionBy("subject_id", "nome_arquivo").orderBy("uploaded_at", "upload_id")
-    flagged = uploads.withColumn("_delay", delay).withColumn("_n", F.row_number().over(first))
-    return flagged.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("uploads"),
-        F.count(F.when(F.col("_delay") > 1, 1)).alias("atrasados"),
-        F.max("_delay").cast("bigint").alias("atraso_max"),
-        F.count(F.when(F.col("_n") > 1, 1)).alias("reenvios"),
+    per_file = uploads.withColumn("_delay", delay).groupBy("subject_id", "nome_arquivo").agg(
+        F.count(F.lit(1)).alias("_uploads"),
+        F.count(F.when(F.col("_delay") > 1, 1)).alias("_late"),
+        F.max("_delay").alias("_max"),
+    )
+    return per_file.groupBy("subject_id").agg(
+        F.sum("_uploads").cast("bigint").alias("uploads"),
+        F.sum("_late").cast("bigint").alias("atrasados"),
+        F.max("_max").cast("bigint").alias("atraso_max"),
+        (F.sum("_uploads") - F.count(F.lit(1))).cast("bigint").alias("reenvios"),
     )
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderno.functions.dates import strict_date
-from caderno.functions.text import food_key, pair_key
 from caderno.operators import catalog as C
 from caderno.operators import dimensions as D
 from caderno.operators import estimation as E
@@ -89,71 +86,14 @@ def call_nutrient_provider(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _daily_unit_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Items per (food, day, unit), dated items with a food only; a partial aggregation."""
-    items = B.enrich_meals(spark, root)
-    dated = items.select("alimento", "unidade", strict_date(F.col("data_referencia")).alias("dia"))
-    return (
-        dated.filter(F.col("dia").isNotNull() & F.col("alimento").isNotNull())
-        .groupBy("alimento", "dia", "unidade")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def replay_food_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Food dimension as day-by-day loads would have built it: first day, that day's leading unit."""
-    daily = _daily_unit_counts(spark, root)
-    first = daily.groupBy("alimento").agg(F.min("dia").alias("primeiro_dia"))
-    that_day = daily.join(first, "alimento").filter(F.col("dia") == F.col("primeiro_dia"))
-    lead = D.canonical_unit(that_day.select("alimento", "unidade", F.col("n").alias("quantidade")))
-    return lead.join(first, "alimento").select(
-        food_key(F.col("alimento")).alias("id_alimento"),
-        F.col("alimento").alias("nome_alimento"),
-        F.col("unidade").alias("unidade_de_medida"),
-        D.reference_quantity(F.col("unidade")).alias("quantidade_referencia"),
-        F.lit(D.PENDING).alias("status"),
-        "primeiro_dia",
-    )
-
-
-_REPLAY_SCHEMA = "alimento STRING, unidade STRING, quantidade BIGINT, primeiro_dia DATE"
-
-
-def _replay_alternates(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One food's daily unit counts, in day order, to the pairs first ranked below the leader.
-
-    The group is pre-aggregated to (day, unit) rows, so its size is bounded
-    by the food's days times its units, not by its item count.
-    """
-    food = pdf["alimento"].iloc[0]
-    counts: dict = {}
-    stored: dict = {}
-    for day, rows in pdf.sort_values("dia").groupby("dia", sort=True):
-        for unit, n in zip(rows["unidade"], rows["n"]):
-            key = None if pd.isna(unit) else unit
-            counts[key] = counts.get(key, 0) + int(n)
-        if len(counts) < 2:
-            continue
-        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
-        for unit, n in ranked[1:]:
-            if unit not in stored:
-                stored[unit] = (n, day)
-    out = [(food, u, n, d) for u, (n, d) in stored.items()]
-    return pd.DataFrame(out, columns=["alimento", "unidade", "quantidade", "primeiro_dia"])
+    return D.replay_food_dimension(B.enrich_meals(spark, root))
 
 
 def replay_unit_dlq(spark: SparkSession, root: str) -> DataFrame:
     """Dead-letter table as day-by-day loads would have built it, counts frozen at first insertion."""
-    daily = _daily_unit_counts(spark, root)
-    pairs = daily.groupBy("alimento").applyInPandas(_replay_alternates, _REPLAY_SCHEMA)
-    return pairs.select(
-        F.col("alimento").alias("nome_alimento"),
-        F.col("unidade").alias("unidade_observada"),
-        pair_key(F.col("alimento"), F.col("unidade")).alias("id_alimento_dlq"),
-        "quantidade",
-        "primeiro_dia",
-        F.lit(D.ALTERNATE_REASON).alias("motivo"),
-    )
+    return D.replay_unit_dlq(B.enrich_meals(spark, root))
 
 
 # The dimension's data tests in plain SQL over the stored catalog.
