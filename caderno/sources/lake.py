@@ -61,34 +61,63 @@ class Lake:
         version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         return f"{self.root}/{layer}/{table}/v={version}"
 
-    def commit(self, df: DataFrame, layer: str, table: str, skip_empty: bool = False) -> int:
+    def commit(
+        self, df: DataFrame, layer: str, table: str, skip_empty: bool = False, partition_by: str | None = None
+    ) -> int:
         """Write ``df`` as the table's new snapshot and return its row count.
 
         With ``skip_empty`` an empty result is not published and the previous
-        snapshot stays; the count returned is then 0.
+        snapshot stays; the count returned is then 0. ``partition_by`` names a
+        column to partition the files by (for pruning on later reads).
         """
         location = self._new_location(layer, table)
-        df.write.mode("errorifexists").parquet(location)
-        rows = self.spark.read.parquet(location).count()
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(location)
+        rows = self.spark.read.schema(df.schema).parquet(location).count()
         if rows == 0 and skip_empty:
             return 0
-        self._point(layer, table, location)
+        self._point(layer, table, location, df, partition_by)
         return rows
 
-    def _point(self, layer: str, table: str, location: str) -> None:
+    def _point(
+        self, layer: str, table: str, location: str, df: DataFrame, partition_by: str | None = None
+    ) -> None:
         full = self.name(layer, table)
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(full)
         else:
-            self.spark.catalog.createTable(full, path=location, source="parquet")
-
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Add rows to the table (creating it on first use); stored rows are not rewritten."""
+            # Declared from the DataFrame, so an empty first snapshot still has its schema.
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+            self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+        if partition_by:
+            # Partition folders are tracked by the catalog: register what the write created.
+            self.spark.catalog.recoverPartitions(full)
+        self.spark.catalog.refreshTable(full)
+
+    def location(self, layer: str, table: str) -> str:
+        """Folder the table currently points at."""
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
+        return info.filter(info.col_name == "Location").first()["data_type"]
+
+    def append(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> None:
+        """Add rows to the table (creating it on first use); stored rows are not rewritten.
+
+        Rows are written into the current snapshot folder by column name; the
+        job's commit makes them visible together.
+        """
         if not self.exists(layer, table):
-            self.commit(df, layer, table)
+            self.commit(df, layer, table, partition_by=partition_by)
             return
-        df.write.insertInto(self.name(layer, table))
+        columns = self.read(layer, table).columns
+        writer = df.select(*columns).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.location(layer, table))
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.name(layer, table))
         self.spark.catalog.refreshTable(self.name(layer, table))
 
     def count(self, layer: str, table: str) -> int:

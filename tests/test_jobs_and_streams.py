@@ -88,8 +88,13 @@ def test_stream_matches_batch(spark, scratch_dir):
     batch = {r.table_name: r.row_count for r in jobs.ingest_notes_job(spark, up, clean).collect()}
     assert counts == batch
     for t in jobs.BRONZE_TABLES:
-        assert table_rows(lake, t) == table_rows(clean, t), t
+        streamed = sorted((tuple(r) for r in streams.current_rows(lake, t).collect()), key=repr)
+        assert streamed == table_rows(clean, t), t
     items = M.enrich_meals(N.extract_meals(N.parse_notes(N.current_notes(up))))
-    assert sorted(r.alimento for r in items.collect() if r.alimento) == sorted(
-        r.alimento for r in lake.read("bronze", streams.ITEMS).collect() if r.alimento
-    )
+    streamed_items = streams.current_rows(lake, streams.ITEMS).drop("uploaded_at")
+    assert items.exceptAll(streamed_items).count() == 0 and streamed_items.exceptAll(items).count() == 0
+    # Compacting a log keeps exactly the current rows.
+    before = sorted((tuple(r) for r in streams.current_rows(lake, "notas_nutricao").collect()), key=repr)
+    streams.compact(lake, "notas_nutricao")
+    after = sorted((tuple(r) for r in streams.current_rows(lake, "notas_nutricao").collect()), key=repr)
+    assert before == after
