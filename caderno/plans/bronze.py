@@ -21,7 +21,10 @@ def parsed_notes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed notes written once to the checkpoint folder, for plans with several branches.
+    """Parsed notes for meals and labels, written once to the checkpoint folder.
+
+    For plans with several branches over meals and labels (the extraction of
+    tasks and reflections needs :func:`parsed_notes`).
 
     Without it each branch (items for the dimension, items for the fact,
     attributes for health) would scan, fold and parse the notes again. The
@@ -29,7 +32,17 @@ def shared_parse(spark: SparkSession, root: str) -> DataFrame:
     force a re-parse; ``spark.checkpoint.dir`` is used when set.
     """
     ensure_checkpoint_dir(spark, f"{default_root(spark)}/_checkpoints")
-    return parsed_notes(spark, root).checkpoint(eager=True)
+    parsed = parsed_notes(spark, root)
+    # Keep what meals and labels need: the checklist and the free (label) sections.
+    # Task, meal and reflection sections are dropped, so long reflections are never written.
+    labels_only = F.filter(
+        "sections", lambda s: ~s["title"].isin(N.TASKS, N.MEALS, N.REFLECTION)
+    )
+    trimmed = parsed.select(
+        "subject_id", "nome_arquivo", "data_referencia", "uploaded_at",
+        labels_only.alias("sections"), "checklist", "reject_reason", "reject_line",
+    )
+    return trimmed.checkpoint(eager=True)
 
 
 def current_notes(spark: SparkSession, root: str) -> DataFrame:
