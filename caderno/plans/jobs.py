@@ -225,14 +225,60 @@ def notes_to_warehouse_job(
     return lake.read("gold", "f_saude")
 
 
+class DuplicateSourceKeys(ValueError):
+    """Raised when an upsert source holds a key more than once."""
+
+
+def upsert_table(lake: Lake, layer: str, table: str, source: DataFrame, keys: list[str]) -> int:
+    """Keyed upsert of ``source`` into a stored table, written as a new snapshot.
+
+    Duplicate source keys are refused before anything is written; the merged
+    table goes to a new location and the table is repointed in one step.
+    """
+    dups = C.require_unique_keys(source, keys)
+    if not dups.isEmpty():
+        raise DuplicateSourceKeys(f"{dups.count()} source keys occur more than once")
+    merged = C.upsert(lake.read(layer, table), source, keys)
+    return lake.commit(merged, layer, table)
+
+
+def food_enrichment_cycle_job(
+    spark: SparkSession, lake: Lake, catalog_seed: DataFrame, reviews: DataFrame, replies: DataFrame
+) -> DataFrame:
+    """One enrichment round over the stored dimension; returns the new dimension.
+
+    Order: the batch requests for pending foods are written before any
+    service call; new raw replies are appended unchanged (by response id);
+    replies are validated and rejected bodies and items are written with a
+    reason; estimates fill pending and model-enriched foods; human reviews are
+    applied last (reviews of unknown foods are listed); the dimension is
+    replaced in one step. Running it again with the same inputs changes nothing.
+    """
+    if not lake.exists("gold", "d_alimento"):
+        lake.commit(D.conform_dimension(catalog_seed), "gold", "d_alimento")
+    dim = lake.read("gold", "d_alimento")
+    lake.commit(C.build_requests(dim), "control", "enrichment_requests")
+    if lake.exists("control", "provider_replies"):
+        stored = lake.read("control", "provider_replies")
+        replies = D.new_keys(replies, stored, [("response_id", "response_id")])
+    lake.append(replies, "control", "provider_replies")
+    valid, rejects = C.parse_responses(lake.read("control", "provider_replies"))
+    lake.commit(rejects, "control", "reply_rejects")
+    lake.commit(C.unknown_reviews(dim, reviews), "control", "unknown_reviews")
+    updated = C.apply_reviews(C.apply_estimates(dim, C.latest_estimates(valid)), reviews)
+    lake.commit(updated, "gold", "d_alimento")
+    return lake.read("gold", "d_alimento")
+
+
 # Query forms: each runs over the tables in ``root`` with a lake in the
 # session's warehouse folder, one lake per input folder.
 
 LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
-def lake_for(spark: SparkSession, root: str) -> Lake:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+def lake_for(spark: SparkSession, root: str, purpose: str = "warehouse") -> Lake:
+    """The lake of an input folder; ``purpose`` keeps independent jobs' state apart."""
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{purpose}".encode()).hexdigest()[:10]
     return Lake(spark, f"{default_root(spark)}/caderno_{tag}", prefix=f"c{tag}_")
 
 
@@ -276,3 +322,22 @@ def notes_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
         tables.unit_alternates(spark, root),
         F.lit(LOAD_TIME),
     )
+
+
+def food_enrichment_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment round over the stored catalog, stored replies and reviews."""
+    return food_enrichment_cycle_job(
+        spark,
+        lake_for(spark, root, "enrichment"),
+        tables.food_catalog(spark, root),
+        tables.food_reviews(spark, root),
+        tables.provider_responses(spark, root),
+    )
+
+
+def merge_reviews_into_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Latest review per food upserted into a fresh copy of the catalog, written and repointed."""
+    lake = lake_for(spark, root, "review_merge")
+    lake.commit(D.conform_dimension(tables.food_catalog(spark, root)), "gold", "d_alimento")
+    upsert_table(lake, "gold", "d_alimento", C.latest_review_rows(tables.food_reviews(spark, root)), ["id_alimento"])
+    return lake.read("gold", "d_alimento")

@@ -98,3 +98,32 @@ def test_stream_matches_batch(spark, scratch_dir):
     streams.compact(lake, "notas_nutricao")
     after = sorted((tuple(r) for r in streams.current_rows(lake, "notas_nutricao").collect()), key=repr)
     assert before == after
+
+
+def test_enrichment_cycle_job_is_idempotent_and_matches_operators(spark, scratch_dir, data_dir):
+    from caderno.operators import catalog as C
+    from caderno.sources import tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    catalog, reviews, replies = (
+        tables.food_catalog(spark, root),
+        tables.food_reviews(spark, root),
+        tables.provider_responses(spark, root),
+    )
+    lake = fresh_lake(spark, scratch_dir)
+    first = sorted((tuple(r) for r in jobs.food_enrichment_cycle_job(spark, lake, catalog, reviews, replies).collect()), key=repr)
+    second = sorted((tuple(r) for r in jobs.food_enrichment_cycle_job(spark, lake, catalog, reviews, replies).collect()), key=repr)
+    valid, _ = C.parse_responses(replies)
+    want = C.apply_reviews(C.apply_estimates(catalog, C.latest_estimates(valid)), reviews)
+    assert first == second == sorted((tuple(r) for r in want.collect()), key=repr)
+    assert lake.read("control", "provider_replies").count() == replies.count()
+    assert lake.read("control", "reply_rejects").count() > 0
+
+
+def test_upsert_refuses_duplicate_source_keys(spark, scratch_dir):
+    lake = fresh_lake(spark, scratch_dir)
+    lake.commit(spark.createDataFrame([(1, "a")], "k BIGINT, v STRING"), "gold", "t")
+    dup = spark.createDataFrame([(2, "b"), (2, "c")], "k BIGINT, v STRING")
+    with pytest.raises(jobs.DuplicateSourceKeys):
+        jobs.upsert_table(lake, "gold", "t", dup, ["k"])
+    assert [tuple(r) for r in lake.read("gold", "t").collect()] == [(1, "a")]
