@@ -127,3 +127,23 @@ def test_upsert_refuses_duplicate_source_keys(spark, scratch_dir):
     with pytest.raises(jobs.DuplicateSourceKeys):
         jobs.upsert_table(lake, "gold", "t", dup, ["k"])
     assert [tuple(r) for r in lake.read("gold", "t").collect()] == [(1, "a")]
+
+
+def test_stream_restart_resumes_from_checkpoint(spark, scratch_dir):
+    ensure_checkpoint_dir(spark, os.path.join(scratch_dir, "ckpt"))
+    up = uploads(spark)
+    rows = up.orderBy("upload_id").collect()
+    source = os.path.join(scratch_dir, "arrivals_restart")
+    ckpt = os.path.join(scratch_dir, "sq_restart")
+    lake = fresh_lake(spark, scratch_dir)
+    for i, row in enumerate(rows[:3]):
+        spark.createDataFrame([row], NOTE_SCHEMA).write.parquet(os.path.join(source, f"f{i:02d}"))
+    streams.stream_ingest_notes(spark, source + "/*", lake, ckpt)
+    for i, row in enumerate(rows[3:], start=3):
+        spark.createDataFrame([row], NOTE_SCHEMA).write.parquet(os.path.join(source, f"f{i:02d}"))
+    counts = {r.table_name: r.row_count for r in streams.stream_ingest_notes(spark, source + "/*", lake, ckpt).collect()}
+    clean = fresh_lake(spark, scratch_dir)
+    batch = {r.table_name: r.row_count for r in jobs.ingest_notes_job(spark, up, clean).collect()}
+    assert counts == batch
+    versions = lake.read("control", streams.VERSIONS)
+    assert versions.select("upload_id").distinct().count() == versions.count()
