@@ -292,7 +292,9 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     stripped = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), r"^\s+|\s+$", "")
     unfenced = F.when(stripped.rlike(_FENCE), F.regexp_extract(stripped, _FENCE, 1)).otherwise(stripped)
     text = F.regexp_replace(unfenced, r"^\s+|\s+$", "")
-    raw_items = F.from_json(text, T.ArrayType(T.StringType()))
+    # from_json stops at the end of the first value, so text after the array is checked here.
+    whole_array = text.startswith("[") & text.endswith("]")
+    raw_items = F.when(whole_array, F.from_json(text, T.ArrayType(T.StringType())))
     staged = responses.select(
         "response_id", "request_id", "requested_ids", "received_at", "body", raw_items.alias("raw")
     )
@@ -315,9 +317,14 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     id_raw = F.col("f.id_alimento")
     checks = [
         ("missing_id", id_raw.isNull()),
-        ("bad_id", ~id_raw.rlike(_INT)),
+        ("bad_id", ~id_raw.rlike(_INT) | _quoted(F.col("raw"), "id_alimento")),
         ("id_not_requested", ~F.array_contains("requested_ids", id_raw.cast("bigint"))),
-        ("bad_category", F.col("f.categoria_alimento").isNull() | (F.length(F.col("f.categoria_alimento")) == 0)),
+        (
+            "bad_category",
+            F.col("f.categoria_alimento").isNull()
+            | (F.length(F.col("f.categoria_alimento")) == 0)
+            | ~_quoted(F.col("raw"), "categoria_alimento"),
+        ),
         ("bad_imprecision", ~F.coalesce(F.col("f.imprecisao").isin(*IMPRECISION_LEVELS), F.lit(False))),
     ]
     for n in NUTRIENTS:
@@ -352,7 +359,7 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _quoted(raw: Column, field: str) -> Column:
-    # from_json reads "12" into a STRING field as 12; a quoted number is not a JSON integer.
+    # Fields are read as text, so 12 and "12" look alike; the raw item tells a JSON string apart.
     return raw.rlike(rf'"{field}"\s*:\s*"')
 
 

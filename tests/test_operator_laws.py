@@ -152,3 +152,26 @@ def test_forecast_matches_numpy_least_squares(spark):
     assert rows[0].pontos == len(use)
     assert abs(rows[0].inclinacao_kg_dia - b) < 1e-9
     assert abs(rows[0].previsao_7d - (a + b * (last + 7))) < 1e-9
+
+
+def test_reply_shapes_that_are_not_json_integers_or_arrays(spark):
+    # Replies below are made up for the test.
+    item = '"categoria_alimento": "prato", "imprecisao": "Baixo", "proteina": 1, "gordura": 0, "carboidrato": 10, "caloria": 50'
+    bodies = {
+        0: '{"id_alimento": 1, ' + item + "}",
+        1: '[{"id_alimento": "1", ' + item + "}]",
+        2: '[{"id_alimento": 1, ' + item.replace('"prato"', "5") + "}]",
+        3: '  [{"id_alimento": 1, ' + item + "}]  \n",
+        4: '[{"id_alimento": 1, ' + item + "}] trailing",
+        5: "```\n[{\"id_alimento\": 1, " + item + "}]\n```",
+        6: "[]",
+    }
+    t = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame(
+        [(i, i, 1, [1], b, t) for i, b in bodies.items()],
+        "response_id BIGINT, request_id BIGINT, attempt INT, requested_ids ARRAY<BIGINT>, body STRING, received_at TIMESTAMP",
+    )
+    valid, rejects = C.parse_responses(df)
+    assert sorted(r.response_id for r in valid.collect()) == [3, 5]
+    got = {r.response_id: r.reason for r in rejects.collect()}
+    assert got == {0: "not_a_json_array", 1: "bad_id", 2: "bad_category", 4: "not_a_json_array"}
