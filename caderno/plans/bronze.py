@@ -17,6 +17,7 @@ from caderno.sources.lake import default_root, ensure_checkpoint_dir
 
 
 def parsed_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Current notes folded and parsed into sections, checklist and verdict (one row per note)."""
     return N.parse_notes(N.current_notes(tables.note_files(spark, root)))
 
 
@@ -46,55 +47,68 @@ def shared_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Latest upload of every (subject, file name), with the day string cut from the name."""
     return N.current_notes(tables.note_files(spark, root))
 
 
 def fold_text(spark: SparkSession, root: str) -> DataFrame:
+    """Folded text of every current note: LF line endings, lower case, no accents."""
     cur = current_notes(spark, root)
     return N.fold_notes(cur).select("subject_id", "nome_arquivo", "folded")
 
 
 def split_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Kept lines of every '## ' section with section and line numbers and the section title."""
     return N.split_sections(parsed_notes(spark, root))
 
 
 def extract_checklist(spark: SparkSession, root: str) -> DataFrame:
+    """Body lines of task and meal sections classified as done, open or not a checklist item."""
     return N.extract_checklist(parsed_notes(spark, root))
 
 
 def quarantine_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Notes rejected whole, with the reason and their first offending line."""
     return N.quarantine_notes(parsed_notes(spark, root))
 
 
 def extract_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze tasks of accepted notes: category, description, effort and done flag."""
     return N.extract_tasks(parsed_notes(spark, root))
 
 
 def extract_meals(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze meals of accepted notes: text, done flag and goal flag."""
     return N.extract_meals(parsed_notes(spark, root))
 
 
 def extract_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze labels of accepted notes: last 'key: value' per note and key outside task, meal and reflection sections."""
     return N.extract_attributes(parsed_notes(spark, root))
 
 
 def extract_reflections(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze reflections: body of each accepted note's last reflection section, NULL if none."""
     return N.extract_reflections(parsed_notes(spark, root))
 
 
 def select_done_meals(spark: SparkSession, root: str) -> DataFrame:
+    """Done meals with square brackets removed."""
     return M.select_done_meals(extract_meals(spark, root))
 
 
 def singularize_words(spark: SparkSession, root: str) -> DataFrame:
+    """Done meal text with Portuguese plural suffixes turned singular."""
     return M.singularize_words(select_done_meals(spark, root))
 
 
 def split_meal_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per '+'-separated piece of each done meal."""
     return M.split_meal_items(singularize_words(spark, root))
 
 
 def split_compound_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items joined by 'com' and a number split into parts, with the flag kept."""
     return M.split_compound_items(split_meal_items(spark, root))
 
 
@@ -102,40 +116,49 @@ _ITEM_OUT = ["subject_id", "nome_arquivo", "ordem", "item_no", "part_no", "quant
 
 
 def extract_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity text, unit code and food of every item part by the four ordered patterns."""
     return M.extract_quantities(split_compound_items(spark, root)).select(*_ITEM_OUT)
 
 
 def convert_units(spark: SparkSession, root: str) -> DataFrame:
+    """Quantities as numbers with household measures and minutes converted to base units."""
     q = M.extract_quantities(split_compound_items(spark, root))
     return M.convert_units(q).select(*_ITEM_OUT)
 
 
 def normalize_units(spark: SparkSession, root: str) -> DataFrame:
+    """Unit codes renamed to the warehouse unit names."""
     q = M.extract_quantities(split_compound_items(spark, root))
     return M.normalize_units(M.convert_units(q)).select(*_ITEM_OUT)
 
 
 def enrich_meals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole meal enrichment: one typed row per food item of every done meal."""
     return M.enrich_meals(extract_meals(spark, root))
 
 
 def distinct_units(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct units among the enriched items."""
     return enrich_meals(spark, root).select("unidade").distinct()
 
 
 def pivot_attributes_dynamic(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subject and day with one column per label key."""
     return H.pivot_attributes(extract_attributes(spark, root))
 
 
 def silver_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and satisfaction per subject and day by string maximum."""
     return H.silver_attributes(extract_attributes(spark, root))
 
 
 def derive_date_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Strict date, yyyyMMdd key and age in that year per subject and day."""
     return H.derive_date_fields(pivot_attributes_dynamic(spark, root), tables.profiles(spark, root))
 
 
 def clean_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Written weight as a number (decimal comma accepted), else NULL."""
     return H.clean_weight(pivot_attributes_dynamic(spark, root))
 
 
@@ -150,10 +173,12 @@ def _dated_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interpolate_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weights with gaps filled linearly by elapsed days, per subject."""
     return H.interpolate_weight(_dated_weights(spark, root))
 
 
 def basal_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Basal energy need per subject and day from weight, height and age."""
     prof = tables.profiles(spark, root).select("subject_id", "birth_year", "altura")
     filled = H.interpolate_linear(_dated_weights(spark, root), ["subject_id"], "data", "peso_kg", "peso")
     idade = F.year("data") - F.col("birth_year")
@@ -163,6 +188,7 @@ def basal_energy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_health(spark: SparkSession, root: str) -> DataFrame:
+    """Whole health enrichment: one typed row per subject and dated day."""
     return H.enrich_health(extract_attributes(spark, root), tables.profiles(spark, root))
 
 

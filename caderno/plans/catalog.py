@@ -13,41 +13,50 @@ from caderno.sources import tables
 
 
 def check_catalog_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Data test: food ids and names that occur more than once."""
     return C.check_unique(tables.food_catalog(spark, root))
 
 
 def check_catalog_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Data test: dimension rows with a NULL in a required column."""
     return C.check_not_null(tables.food_catalog(spark, root))
 
 
 def check_catalog_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Data test: units and statuses outside their accepted lists."""
     return C.check_accepted_values(tables.food_catalog(spark, root))
 
 
 def catalog_quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension's nine data tests with failures and pass flags."""
     return C.quality_suite(tables.food_catalog(spark, root))
 
 
 def merge_reviews_into_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Latest review per food upserted into the catalog; review NULLs overwrite."""
     return C.merge_reviews(tables.food_catalog(spark, root), tables.food_reviews(spark, root))
 
 
 def apply_food_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed attributes win per attribute and reviewed foods become REVISADO."""
     return C.apply_reviews(tables.food_catalog(spark, root), tables.food_reviews(spark, root))
 
 
 def validate_provider_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One trusted estimate per food from the valid items of the raw replies."""
     valid, _rejects = C.parse_responses(tables.provider_responses(spark, root))
     return C.latest_estimates(valid)
 
 
 def apply_food_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Pending and model-enriched foods filled with the validated estimates."""
     return C.apply_estimates(
         tables.food_catalog(spark, root), validate_provider_responses(spark, root)
     )
 
 
 def build_enrichment_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Pending foods grouped into batch requests with JSON payloads."""
     return C.build_requests(tables.food_catalog(spark, root))
 
 

@@ -157,6 +157,7 @@ def enrich_notes_job(spark: SparkSession, lake: Lake, profiles: DataFrame) -> Da
 
 
 def publish_tasks_job(lake: Lake) -> list[tuple[str, int]]:
+    """Copy the bronze task table to the silver and gold layers by full refresh."""
     tasks = lake.read("bronze", "notas_tarefas")
     return [
         ("silver.notas_tarefas", lake.commit(tasks, "silver", "notas_tarefas")),
@@ -283,16 +284,19 @@ def lake_for(spark: SparkSession, root: str, purpose: str = "warehouse") -> Lake
 
 
 def ingest_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingestion job over the uploads in root; returns row counts per table."""
     return ingest_notes_job(spark, tables.note_files(spark, root), lake_for(spark, root))
 
 
 def enrich_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest (resuming if already done), then run both enrichment jobs; returns row counts."""
     lake = lake_for(spark, root)
     ingest_notes_job(spark, tables.note_files(spark, root), lake)
     return enrich_notes_job(spark, lake, tables.profiles(spark, root))
 
 
 def publish_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, then publish tasks to silver and gold; returns the gold task table."""
     lake = lake_for(spark, root)
     ingest_notes_job(spark, tables.note_files(spark, root), lake)
     publish_tasks_job(lake)
@@ -300,6 +304,7 @@ def publish_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest and enrich, then build the warehouse; returns row counts per written table."""
     lake = lake_for(spark, root)
     enrich_notes(spark, root)
     return warehouse_run_job(
@@ -313,6 +318,7 @@ def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notes_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The end-to-end daily run; returns the health fact as written."""
     return notes_to_warehouse_job(
         spark,
         lake_for(spark, root),

@@ -26,30 +26,37 @@ DEFAULT_LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
 def count_food_units(spark: SparkSession, root: str) -> DataFrame:
+    """Item count per (food, unit): the frequency that decides the leading unit."""
     return D.count_food_units(B.enrich_meals(spark, root))
 
 
 def canonical_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Each food's most frequent unit."""
     return D.canonical_unit(count_food_units(spark, root))
 
 
 def alternate_units(spark: SparkSession, root: str) -> DataFrame:
+    """Non-leading units of foods written with more than one unit, ranked."""
     return D.alternate_units(count_food_units(spark, root))
 
 
 def food_surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    """Deterministic 64-bit keys of every food and food-unit pair."""
     return D.food_surrogate_key(count_food_units(spark, root))
 
 
 def new_food_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Foods seen in meals that the stored dimension does not hold."""
     return D.new_food_keys(canonical_unit(spark, root), tables.food_catalog(spark, root))
 
 
 def load_food_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dimension plus new foods as pending rows with their leading unit."""
     return D.load_food_dimension(B.enrich_meals(spark, root), tables.food_catalog(spark, root))
 
 
 def load_unit_dlq(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dead-letter rows plus unseen alternate food-unit pairs."""
     return D.load_unit_dlq(
         B.enrich_meals(spark, root), tables.unit_alternates(spark, root), F.lit(DEFAULT_LOAD_TIME)
     )
@@ -62,15 +69,18 @@ def _items_and_dimension(spark: SparkSession, root: str, parsed: DataFrame | Non
 
 
 def build_diet_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Every eaten item priced in nutrients through the food dimension."""
     items, dim = _items_and_dimension(spark, root)
     return FT.diet_fact(items, dim)
 
 
 def daily_exercise(spark: SparkSession, root: str) -> DataFrame:
+    """Calories burned per subject and day."""
     return FT.daily_exercise(build_diet_fact(spark, root))
 
 
 def daily_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Calories and protein eaten per subject and day."""
     return FT.daily_intake(build_diet_fact(spark, root))
 
 
@@ -79,12 +89,14 @@ def _activity_ids(spark: SparkSession, root: str, dim: DataFrame, subjects: Data
 
 
 def daily_activity_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of each subject's tracked activity per day."""
     items, dim = _items_and_dimension(spark, root)
     fact = FT.diet_fact(items, dim)
     return FT.daily_activity_hours(fact, _activity_ids(spark, root, dim, fact))
 
 
 def build_health_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Health fact per subject and day: weight, basal need, intake, exercise, surplus, protein target."""
     parsed = B.shared_parse(spark, root)
     items, dim = _items_and_dimension(spark, root, parsed)
     fact = FT.diet_fact(items, dim)
@@ -94,85 +106,105 @@ def build_health_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_macros(spark: SparkSession, root: str) -> DataFrame:
+    """Net nutrient totals per subject and calendar day, newest first."""
     return R.daily_macros(build_diet_fact(spark, root), FT.calendar_dimension(spark))
 
 
 def day_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Itemised fact rows of the chosen days with food names."""
     items, dim = _items_and_dimension(spark, root)
     return R.day_detail(FT.diet_fact(items, dim), dim)
 
 
 def health_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's 50 newest health fact days."""
     return R.health_history(build_health_fact(spark, root))
 
 
 def goal_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Calorie band targets and flags for calorie band, protein and exercise."""
     return R.goal_tracking(build_health_fact(spark, root))
 
 
 def weekly_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject and ISO week: mean weight, intake, surplus, exercise hours, days."""
     return R.weekly_health_summary(build_health_fact(spark, root), FT.calendar_dimension(spark))
 
 
 def task_completion_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, month and category: tasks planned and done, rate and effort."""
     return R.task_completion_by_category(B.extract_tasks(spark, root))
 
 
 def monthly_top_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's five most frequent foods per month."""
     return R.monthly_top_foods(B.enrich_meals(spark, root))
 
 
 def unknown_food_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Foods whose items get no nutrients, with counts and the reason."""
     items, dim = _items_and_dimension(spark, root)
     return R.unknown_food_backlog(items, FT.diet_fact(items, dim), dim)
 
 
 def rejected_notes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected notes per subject and reason."""
     current = B.current_notes(spark, root)
     return R.rejected_notes_report(N.quarantine_notes(N.parse_notes(current)), current)
 
 
 def late_uploads_report(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads, late uploads, greatest delay and re-sends per subject."""
     return R.late_uploads_report(tables.note_files(spark, root))
 
 
 def note_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest and current run of consecutive note days per subject."""
     return R.note_streaks(B.current_notes(spark, root))
 
 
 def weight_rolling_average(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trailing mean and count of recorded weight."""
     return R.weight_rolling_average(B.enrich_health(spark, root))
 
 
 def weight_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares weight trend over the last 28 days and a 7-day forecast."""
     return R.weight_trend_forecast(B.enrich_health(spark, root))
 
 
 def approx_distinct_foods_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct foods and subjects per month, exact item count."""
     return R.approx_distinct_foods_monthly(B.enrich_meals(spark, root))
 
 
 def approx_calorie_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily intake per month."""
     return R.approx_calorie_percentiles(daily_intake(spark, root))
 
 
 def approx_frequent_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Foods that make up at least 1% of all items."""
     return R.approx_frequent_foods(M.enrich_meals(N.extract_meals(B.shared_parse(spark, root))))
 
 
 def preview_table(spark: SparkSession, root: str) -> DataFrame:
+    """Any 1000 upload rows."""
     return R.preview(tables.note_files(spark, root), 1000)
 
 
 def done_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Any 1000 done tasks with day, category and description."""
     return R.done_tasks(B.extract_tasks(spark, root))
 
 
 def recent_meals(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 newest done meals."""
     return R.recent_meals(B.extract_meals(spark, root))
 
 
 def audit_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """At most 100 items whose quantity is 10 or 0.5."""
     return R.audit_quantities(B.enrich_meals(spark, root))
 
 
