@@ -246,3 +246,39 @@ def replay_unit_dlq(items: DataFrame) -> DataFrame:
         "primeiro_dia",
         F.lit(ALTERNATE_REASON).alias("motivo"),
     )
+
+
+def dimension_unit_drift(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored foods whose frozen unit is no longer the one they are written with most.
+
+    The dimension keeps a food's first leading unit for good, so when another
+    unit takes the lead, the items in the new unit find no dimension row and
+    get no nutrients. One row per such food: alimento, unidade_dimensao
+    (stored), unidade_atual (current leader), itens (all items of the food)
+    and itens_sem_preco (its items in a unit other than the stored one).
+    """
+    counts = count_food_units(items)
+    leaders = canonical_unit(counts)
+    per_food = counts.groupBy("alimento").agg(F.sum("quantidade").alias("itens"))
+    dims = stored.select(
+        F.col("nome_alimento").alias("alimento"), F.col("unidade_de_medida").alias("unidade_dimensao")
+    ).filter(F.col("alimento").isNotNull()).dropDuplicates(["alimento"])
+    drift = (
+        leaders.join(dims, "alimento")
+        .filter(~F.col("unidade").eqNullSafe(F.col("unidade_dimensao")))
+        .select("alimento", "unidade_dimensao", F.col("unidade").alias("unidade_atual"))
+    )
+    in_stored_unit = counts.join(
+        dims, (counts["alimento"] == dims["alimento"]) & counts["unidade"].eqNullSafe(dims["unidade_dimensao"]), "left_semi"
+    ).groupBy("alimento").agg(F.sum("quantidade").alias("_priced_unit"))
+    return (
+        drift.join(per_food, "alimento")
+        .join(in_stored_unit, "alimento", "left")
+        .select(
+            "alimento",
+            "unidade_dimensao",
+            "unidade_atual",
+            F.col("itens").cast("bigint").alias("itens"),
+            (F.col("itens") - F.coalesce(F.col("_priced_unit"), F.lit(0))).cast("bigint").alias("itens_sem_preco"),
+        )
+    )

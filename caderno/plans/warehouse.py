@@ -55,6 +55,11 @@ def load_food_dimension(spark: SparkSession, root: str) -> DataFrame:
     return D.load_food_dimension(B.enrich_meals(spark, root), tables.food_catalog(spark, root))
 
 
+def dimension_unit_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored foods whose unit no longer leads, with how many of their items go unpriced."""
+    return D.dimension_unit_drift(B.enrich_meals(spark, root), tables.food_catalog(spark, root))
+
+
 def load_unit_dlq(spark: SparkSession, root: str) -> DataFrame:
     """Stored dead-letter rows plus unseen alternate food-unit pairs."""
     return D.load_unit_dlq(

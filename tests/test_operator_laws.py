@@ -175,3 +175,19 @@ def test_reply_shapes_that_are_not_json_integers_or_arrays(spark):
     assert sorted(r.response_id for r in valid.collect()) == [3, 5]
     got = {r.response_id: r.reason for r in rejects.collect()}
     assert got == {0: "not_a_json_array", 1: "bad_id", 2: "bad_category", 4: "not_a_json_array"}
+
+
+def test_dimension_unit_drift_brute_force(spark):
+    items_rows = [("ovo", "unidade")] * 2 + [("ovo", "grama")] * 5 + [("pao", "unidade")] * 3 + [("leite", None)] * 2 + [("leite", "mililitro")]
+    items = spark.createDataFrame(items_rows, "alimento STRING, unidade STRING")
+    stored = _catalog(spark).unionByName(
+        spark.createDataFrame(
+            [(10, "ovo", "unidade", 1, "REVISADO", None, None, None, 1, 1, 1, 70),
+             (11, "pao", "unidade", 1, "REVISADO", None, None, None, 1, 1, 1, 90),
+             (12, "leite", "mililitro", 100, "REVISADO", None, None, None, 1, 1, 1, 60)],
+            ", ".join(f"{n} {t}" for n, t in D.DIMENSION_COLUMNS),
+        )
+    )
+    got = sorted((tuple(r) for r in D.dimension_unit_drift(items, stored).collect()), key=repr)
+    # leite is written without a unit more often than in mililitro, so the NULL unit leads.
+    assert got == [("leite", "mililitro", None, 3, 2), ("ovo", "unidade", "grama", 7, 5)]
