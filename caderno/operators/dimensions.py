@@ -200,17 +200,8 @@ def replay_food_dimension(items: DataFrame) -> DataFrame:
 _REPLAY_SCHEMA = "alimento STRING, unidade STRING, quantidade BIGINT, primeiro_dia DATE"
 
 
-def _replay_alternates(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One food's daily unit counts, in day order, to the pairs first ranked below the leader.
-
-    The group is pre-aggregated to (day, unit) rows, so its size is bounded
-    by the food's days times its units, not by its item count.
-    """
-    food = pdf["alimento"].iloc[0]
-    ordered = pdf.sort_values("dia", kind="stable")
-    days = ordered["dia"].tolist()
-    units = [None if pd.isna(u) else u for u in ordered["unidade"].tolist()]
-    counts_in = ordered["n"].astype("int64").tolist()
+def _replay_food(food, days, units, counts_in, out: list) -> None:
+    """Replay one food's (day, unit, count) rows in day order; append its stored pairs to ``out``."""
     counts: dict = {}
     stored: dict = {}
     i, total = 0, len(days)
@@ -225,19 +216,52 @@ def _replay_alternates(pdf: pd.DataFrame) -> pd.DataFrame:
         for unit, n in ranked[1:]:
             if unit not in stored:
                 stored[unit] = (n, day)
-    out = [(food, u, n, d) for u, (n, d) in stored.items()]
+    out.extend((food, u, n, d) for u, (n, d) in stored.items())
+
+
+def _replay_sorted(pdf: pd.DataFrame) -> pd.DataFrame:
+    foods = pdf["alimento"].tolist()
+    days = pdf["dia"].tolist()
+    units = [None if pd.isna(u) else u for u in pdf["unidade"].tolist()]
+    counts = pdf["n"].astype("int64").tolist()
+    out: list = []
+    start = 0
+    for i in range(1, len(foods) + 1):
+        if i == len(foods) or foods[i] != foods[start]:
+            _replay_food(foods[start], days[start:i], units[start:i], counts[start:i], out)
+            start = i
     return pd.DataFrame(out, columns=["alimento", "unidade", "quantidade", "primeiro_dia"])
 
 
+def _replay_partitions(batches):
+    """Partitions sorted by (food, day): replay food by food, carrying a food split across batches."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["alimento"].iloc[-1]
+        tail = pdf["alimento"] == last
+        carry = pdf[tail]
+        if (~tail).any():
+            yield _replay_sorted(pdf[~tail])
+    if carry is not None and not carry.empty:
+        yield _replay_sorted(carry)
+
+
 def replay_unit_dlq(items: DataFrame) -> DataFrame:
     """The dead-letter table daily loads build from an empty start, counts frozen at first insertion.
 
-    Each food's (day, unit) counts are replayed in day order by one Python
-    function per food (``applyInPandas``); the ranking needs the running
-    counts of every unit, which is sequential state per food.
+    The ranking needs the running count of every unit of a food, which is
+    sequential per food: the per-(food, day, unit) counts are hash-partitioned
+    by food, sorted by food and day inside each partition, and replayed by one
+    Python pass per partition (``mapInPandas``). A food's rows are bounded by
+    its days times its units, whatever its item count.
     """
     daily = daily_unit_counts(items)
-    pairs = daily.groupBy("alimento").applyInPandas(_replay_alternates, _REPLAY_SCHEMA)
+    ordered = daily.repartition("alimento").sortWithinPartitions("alimento", "dia")
+    pairs = ordered.mapInPandas(_replay_partitions, _REPLAY_SCHEMA)
     return pairs.select(
         F.col("alimento").alias("nome_alimento"),
         F.col("unidade").alias("unidade_observada"),

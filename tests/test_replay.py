@@ -52,3 +52,13 @@ def test_replay_food_dimension_equals_daily_loads(spark, items):
     want = sorted((r.id_alimento, r.nome_alimento, r.unidade_de_medida, r.quantidade_referencia, first_day[r.nome_alimento]) for r in stored.collect())
     got = sorted((r.id_alimento, r.nome_alimento, r.unidade_de_medida, r.quantidade_referencia, r.primeiro_dia) for r in D.replay_food_dimension(items).collect())
     assert got == want
+
+
+def test_replay_unit_dlq_does_not_depend_on_batch_size(spark, items):
+    want = sorted((tuple(r) for r in D.replay_unit_dlq(items).collect()), key=repr)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((tuple(r) for r in D.replay_unit_dlq(items).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    assert got == want and len(want) > 0
