@@ -111,7 +111,7 @@ def _offence(entry: Column) -> Column:
 
 
 def parse_notes(current: DataFrame) -> DataFrame:
-    """Fold and parse current notes into one row per note with its sections and verdict.
+    """Fold and parse current notes into one row per note with its sections and accept or reject decision.
 
     Columns: subject_id, nome_arquivo, data_referencia, uploaded_at, sections,
     checklist, reject_reason, reject_line (both NULL for accepted notes).

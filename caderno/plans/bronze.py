@@ -17,7 +17,7 @@ from caderno.sources.lake import default_root, ensure_checkpoint_dir
 
 
 def parsed_notes(spark: SparkSession, root: str) -> DataFrame:
-    """Current notes folded and parsed into sections, checklist and verdict (one row per note)."""
+    """Current notes folded and parsed into sections, checklist and accept or reject decision (one row per note)."""
     return N.parse_notes(N.current_notes(tables.note_files(spark, root)))
 
 
