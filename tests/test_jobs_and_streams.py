@@ -147,3 +147,13 @@ def test_stream_restart_resumes_from_checkpoint(spark, scratch_dir):
     assert counts == batch
     versions = lake.read("control", streams.VERSIONS)
     assert versions.select("upload_id").distinct().count() == versions.count()
+
+
+def test_ingest_tables_equal_the_extraction_queries(spark, scratch_dir):
+    up = uploads(spark)
+    lake = fresh_lake(spark, scratch_dir)
+    jobs.ingest_notes_job(spark, up, lake)
+    parsed = N.parse_notes(N.current_notes(up))
+    for table in jobs.BRONZE_TABLES:
+        want = sorted((tuple(r) for r in jobs._EXTRACTORS[table](parsed).collect()), key=repr)
+        assert table_rows(lake, table) == want, table
