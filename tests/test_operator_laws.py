@@ -191,3 +191,17 @@ def test_dimension_unit_drift_brute_force(spark):
     got = sorted((tuple(r) for r in D.dimension_unit_drift(items, stored).collect()), key=repr)
     # leite is written without a unit more often than in mililitro, so the NULL unit leads.
     assert got == [("leite", "mililitro", None, 3, 2), ("ovo", "unidade", "grama", 7, 5)]
+
+
+def test_goal_flags_with_nulls(spark):
+    cols = "subject_id BIGINT, data_referencia BIGINT, caloria_basal DOUBLE, caloria_total DOUBLE, caloria_consumida DOUBLE, proteina_consumida DOUBLE, meta_proteina DOUBLE, horas_academia DOUBLE"
+    rows = [
+        (1, 20240101, 2000.0, 2300.0, 2000.0, 150.0, 144.0, 1.5),
+        (1, 20240102, 2000.0, 2000.0, 1500.0, 100.0, 144.0, None),
+        (1, 20240103, None, None, 0.0, 0.0, None, None),
+    ]
+    got = {r.data_referencia: r for r in R.goal_tracking(spark.createDataFrame(rows, cols)).collect()}
+    a, b, c = got[20240101], got[20240102], got[20240103]
+    assert (a.meta_caloria_deficit, a.meta_caloria_superavit, a.na_faixa, a.proteina_ok, a.exercitou) == (2000.0, 2600.0, True, True, True)
+    assert (b.na_faixa, b.proteina_ok, b.exercitou) == (False, False, False)
+    assert (c.meta_caloria_deficit, c.na_faixa, c.proteina_ok, c.exercitou) == (None, None, None, False)
