@@ -205,3 +205,25 @@ def test_goal_flags_with_nulls(spark):
     assert (a.meta_caloria_deficit, a.meta_caloria_superavit, a.na_faixa, a.proteina_ok, a.exercitou) == (2000.0, 2600.0, True, True, True)
     assert (b.na_faixa, b.proteina_ok, b.exercitou) == (False, False, False)
     assert (c.meta_caloria_deficit, c.na_faixa, c.proteina_ok, c.exercitou) == (None, None, None, False)
+
+
+def test_activity_hours_use_folded_profile_activity(spark):
+    from caderno.operators import facts as FT
+
+    dim = spark.createDataFrame(
+        [(1, "natacao", "hora", 1, "REVISADO", None, None, None, 0, 0, 0, -400),
+         (2, "academia", "hora", 1, "REVISADO", None, None, None, 0, 0, 0, -300)],
+        ", ".join(f"{n} {t}" for n, t in D.DIMENSION_COLUMNS),
+    )
+    profiles = spark.createDataFrame(
+        [(7, 1990, 170, "F", "Natação", dt.datetime(2024, 1, 1)), (8, 1990, 170, "M", None, dt.datetime(2024, 1, 1))],
+        "subject_id BIGINT, birth_year INT, altura BIGINT, sexo STRING, atividade STRING, updated_at TIMESTAMP",
+    )
+    fact = spark.createDataFrame(
+        [(7, 20240101, 1, 1.5), (7, 20240101, 2, 1.0), (8, 20240101, 2, 0.5), (8, 20240101, 1, 2.0), (9, 20240101, 2, 1.0)],
+        "subject_id BIGINT, data_referencia BIGINT, id_alimento BIGINT, quantidade DOUBLE",
+    )
+    ids = FT.subject_activity_ids(profiles, dim, fact)
+    got = sorted(tuple(r) for r in FT.daily_activity_hours(fact, ids).collect())
+    # Subject 9 has no profile, so its activity is the default one.
+    assert got == [(7, 20240101, 1.5), (8, 20240101, 0.5), (9, 20240101, 1.0)]
