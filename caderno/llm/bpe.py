@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caderno.llm.scratch import fresh, keep_columns
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 
 
 @cache
