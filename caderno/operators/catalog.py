@@ -230,9 +230,13 @@ def apply_estimates(catalog: DataFrame, estimates: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def build_requests(dimension: DataFrame, batch_size: int = 8) -> DataFrame:
+def build_requests(dimension: DataFrame, batch_size: int = 8, template: str = "") -> DataFrame:
     """Group pending foods into batch requests of 1 to ``batch_size`` ids.
 
+    The payload is ``template``, the instructions to the service if it needs any
+    (:data:`ESTIMATE_PROMPT` for language models), and then the foods as JSON with all
+    four fields, null ones too.
+
     Foods are spread over ``ceil(pending / batch_size)`` hash buckets of their
     id, numbered by id within each bucket, and cut into runs of
     ``batch_size``. Every window is partitioned by bucket (about one batch of
@@ -257,10 +261,18 @@ def build_requests(dimension: DataFrame, batch_size: int = 8) -> DataFrame:
     return grouped.select(
         F.col("request_no").cast("bigint").alias("request_no"),
         F.transform("foods", lambda f: f[KEY]).alias("food_ids"),
-        F.to_json("foods").alias("payload"),
+        F.concat(F.lit(template), F.to_json("foods", {"ignoreNullFields": "false"})).alias("payload"),
     )
 
 
+#: Instructions for a language model that estimates nutrients; the foods follow as JSON.
+ESTIMATE_PROMPT = """Estimate the attributes of each food or activity in the list below.
+Nutrients are whole grams and calories whole kcal for quantidade_referencia of unidade_de_medida;
+activities have negative calories. Reply with nothing but a JSON array that has one object for each
+id_alimento, with id_alimento, categoria_alimento, imprecisao (Baixo, Medio or Alto), proteina,
+gordura, carboidrato and caloria.
+"""
+
 # JSON shape the estimation service must return: an array of objects.
 ESTIMATE_ITEM = T.StructType(
     [
@@ -279,7 +291,7 @@ _FENCE = r"^```(?:json)?[ \t]*\n([\s\S]*)\n```$"
 
 def _json_int(raw: Column) -> Column:
     # Raw JSON text of a number; a JSON integer has no fraction, exponent or quotes.
-    return F.when(raw.rlike(_INT), raw.cast("bigint"))
+    return F.when(raw.rlike(_INT), raw.try_cast("bigint"))
 
 
 def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -292,9 +304,10 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     stripped = F.regexp_replace(F.coalesce(F.col("body"), F.lit("")), r"^\s+|\s+$", "")
     unfenced = F.when(stripped.rlike(_FENCE), F.regexp_extract(stripped, _FENCE, 1)).otherwise(stripped)
     text = F.regexp_replace(unfenced, r"^\s+|\s+$", "")
-    # from_json stops at the end of the first value, so text after the array is checked here.
-    whole_array = text.startswith("[") & text.endswith("]")
-    raw_items = F.when(whole_array, F.from_json(text, T.ArrayType(T.StringType())))
+    # from_json stops at the end of the first value. As the only element of another array, the
+    # reply has to be one whole value, without text after it.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    raw_items = F.when(text.startswith("[") & (F.size(alone) == 1), F.get(alone, 0))
     staged = responses.select(
         "response_id", "request_id", "requested_ids", "received_at", "body", raw_items.alias("raw")
     )
@@ -318,7 +331,7 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     checks = [
         ("missing_id", id_raw.isNull()),
         ("bad_id", ~id_raw.rlike(_INT) | _quoted(F.col("raw"), "id_alimento")),
-        ("id_not_requested", ~F.array_contains("requested_ids", id_raw.cast("bigint"))),
+        ("id_not_requested", ~F.array_contains("requested_ids", id_raw.try_cast("bigint"))),
         (
             "bad_category",
             F.col("f.categoria_alimento").isNull()
@@ -347,10 +360,10 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         "response_id",
         "request_id",
         "received_at",
-        F.col("f.id_alimento").cast("bigint").alias(KEY),
+        F.col("f.id_alimento").try_cast("bigint").alias(KEY),
         F.col("f.categoria_alimento").alias("categoria_alimento"),
         F.col("f.imprecisao").alias("imprecisao"),
-        *[F.col(f"f.{n}").cast("bigint").alias(n) for n in NUTRIENTS],
+        *[F.col(f"f.{n}").try_cast("bigint").alias(n) for n in NUTRIENTS],
     )
     bad_items = typed.filter(F.col("reason").isNotNull()).select(
         "response_id", F.col("item_no").cast("int"), "reason", "raw"
@@ -359,8 +372,9 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _quoted(raw: Column, field: str) -> Column:
-    # Fields are read as text, so 12 and "12" look alike; the raw item tells a JSON string apart.
-    return raw.rlike(rf'"{field}"\s*:\s*"')
+    # Fields are read as text, so 12 and "12" look alike; the item's own field tells a JSON string apart.
+    value = F.try_variant_get(F.try_parse_json(raw), f"$.{field}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def latest_estimates(valid_items: DataFrame) -> DataFrame:

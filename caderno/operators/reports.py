@@ -335,37 +335,19 @@ def weight_trend_forecast(health: DataFrame, window_days: int = 28, horizon: int
     )
 
 
-EXACT_BELOW = 150
+def approx_distinct_foods_monthly(items: DataFrame, precision: int = 15) -> DataFrame:
+    """Distinct foods and subjects per month by HyperLogLog sketches, plus the exact item count.
 
-
-def approx_distinct_foods_monthly(items: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct foods and subjects per month, plus the exact item count.
-
-    Every month gets HyperLogLog++ estimates (one small sketch per month, no
-    shuffle of distinct values). Months whose estimate is small are then
-    counted exactly, so small counts carry no sketch error: the months list
-    is bounded by the calendar and is broadcast, and the exact count is a
-    partial aggregation over at most ``EXACT_BELOW``-ish values per month.
+    One pass over the items; a month's sketch has up to 2**``precision`` registers and
+    gives small counts exactly.
     """
     dated = _dated_items(items).withColumn("mes", month_of(F.col("_d")))
-    est = dated.groupBy("mes").agg(
-        F.approx_count_distinct("alimento", rsd).alias("_a"),
-        F.approx_count_distinct("subject_id", rsd).alias("_s"),
+    distinct = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, precision)), F.lit(0)).cast("bigint")
+    return dated.groupBy("mes").agg(
+        distinct("alimento").alias("alimentos"),
+        distinct("subject_id").alias("sujeitos"),
         F.count(F.lit(1)).alias("itens"),
     )
-    small = est.filter((F.col("_a") < EXACT_BELOW) | (F.col("_s") < EXACT_BELOW)).select("mes")
-    exact = (
-        dated.join(F.broadcast(small), "mes", "left_semi")
-        .groupBy("mes")
-        .agg(F.countDistinct("alimento").alias("_ea"), F.countDistinct("subject_id").alias("_es"))
-    )
-    j = est.join(exact, "mes", "left")
-    return j.select(
-        "mes",
-        F.when(F.col("_a") < EXACT_BELOW, F.col("_ea")).otherwise(F.col("_a")).cast("bigint").alias("alimentos"),
-        F.when(F.col("_s") < EXACT_BELOW, F.col("_es")).otherwise(F.col("_s")).cast("bigint").alias("sujeitos"),
-        "itens",
-    )
 
 
 def approx_calorie_percentiles(intake: DataFrame, accuracy: int = 10000) -> DataFrame:

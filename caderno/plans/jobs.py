@@ -33,6 +33,7 @@ _EXTRACTORS = {
     "notas_introspeccao": N.extract_reflections,
     "rejects": N.quarantine_notes,
 }
+UPLOADS = "upload_id BIGINT, subject_id BIGINT, nome_arquivo STRING, text STRING, uploaded_at TIMESTAMP"
 FILE_KEY = ["subject_id", "nome_arquivo"]
 PROGRESS = "ingest_progress"
 WATERMARK = "ingest_watermark"
@@ -61,16 +62,31 @@ def _progress(lake: Lake, run_key: str) -> dict[str, int]:
     if not lake.exists("control", PROGRESS):
         return {}
     rows = lake.read("control", PROGRESS).filter(F.col("run_key") == run_key).collect()
-    return {r["table_name"]: r["row_count"] for r in rows}
+    # A table that another run has replaced since then is not done any more.
+    return {r["table_name"]: r["row_count"] for r in rows if r["version"] == _version(lake, r["table_name"])}
+
+
+def _version(lake: Lake, table: str) -> str:
+    """Folder of the bronze table's current version, empty for a table never written."""
+    return lake.location("bronze", table) if lake.exists("bronze", table) else ""
 
 
 def _record(lake: Lake, run_key: str, table: str, rows: int) -> None:
     done = lake.spark.createDataFrame(
-        [(run_key, table, int(rows))], "run_key STRING, table_name STRING, row_count BIGINT"
+        [(run_key, table, int(rows), _version(lake, table))],
+        "run_key STRING, table_name STRING, row_count BIGINT, version STRING",
     )
     lake.append(done, "control", PROGRESS)
 
 
+def bronze_table(lake: Lake, table: str) -> DataFrame:
+    """A bronze table; without any rows yet, an empty one with its columns."""
+    if lake.exists("bronze", table):
+        return lake.read("bronze", table)
+    uploads = lake.spark.createDataFrame([], UPLOADS)
+    return _EXTRACTORS[table](N.parse_notes(N.current_notes(uploads)))
+
+
 def ingest_notes_job(
     spark: SparkSession, note_files: DataFrame, lake: Lake, stop_after: int | None = None
 ) -> DataFrame:
@@ -141,24 +157,34 @@ def incremental_ingest(spark: SparkSession, note_files: DataFrame, lake: Lake) -
 
 
 def enrich_notes_job(spark: SparkSession, lake: Lake, profiles: DataFrame) -> DataFrame:
-    """Meal and health enrichment as two independent jobs over the bronze snapshots."""
-    out = []
-    meals = lake.read("bronze", "notas_nutricao").select(
+    """Meal and health enrichment as two independent jobs over the bronze snapshots.
+
+    If one fails, the other is still written, and the failure is raised afterwards.
+    """
+    meals = bronze_table(lake, "notas_nutricao").select(
         "subject_id", "nome_arquivo", "ordem", "data_referencia", "foi_feito", "eh_meta", "descricao"
     )
-    out.append(("notas_nutricao_enriquecida", lake.commit(M.enrich_meals(meals), "bronze", "notas_nutricao_enriquecida")))
-    attrs = lake.read("bronze", "notas_atributos").select(
+    attrs = bronze_table(lake, "notas_atributos").select(
         "subject_id", "nome_arquivo", "data_referencia", "tipo", "valor"
     )
-    out.append(
-        ("notas_atributos_enriquecido", lake.commit(H.enrich_health(attrs, profiles), "bronze", "notas_atributos_enriquecido"))
-    )
+    results = {
+        "notas_nutricao_enriquecida": lambda: M.enrich_meals(meals),
+        "notas_atributos_enriquecido": lambda: H.enrich_health(attrs, profiles),
+    }
+    out, failures = [], []
+    for table, result in results.items():
+        try:
+            out.append((table, lake.commit(result(), "bronze", table)))
+        except Exception as failure:
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("enrichment failed", failures)
     return _counts(spark, out)
 
 
 def publish_tasks_job(lake: Lake) -> list[tuple[str, int]]:
     """Copy the bronze task table to the silver and gold layers by full refresh."""
-    tasks = lake.read("bronze", "notas_tarefas")
+    tasks = bronze_table(lake, "notas_tarefas")
     return [
         ("silver.notas_tarefas", lake.commit(tasks, "silver", "notas_tarefas")),
         ("gold.notas_tarefas", lake.commit(tasks, "gold", "notas_tarefas")),
@@ -199,7 +225,7 @@ def warehouse_run_job(
     health = lake.read("bronze", "notas_atributos_enriquecido")
     daily = FT.daily_measures(fact, FT.subject_activity_ids(profiles, dim, health))
     out.append(("gold.f_saude", lake.commit(FT.health_fact(health, daily), "gold", "f_saude")))
-    attrs = lake.read("bronze", "notas_atributos")
+    attrs = bronze_table(lake, "notas_atributos")
     out.append(("silver.notas_atributos", lake.commit(H.silver_attributes(attrs), "silver", "notas_atributos")))
     out += publish_tasks_job(lake)
     out.append(("gold.d_calendario", lake.commit(FT.calendar_dimension(spark), "gold", "d_calendario")))
@@ -234,11 +260,14 @@ def upsert_table(lake: Lake, layer: str, table: str, source: DataFrame, keys: li
     """Keyed upsert of ``source`` into a stored table, written as a new snapshot.
 
     Duplicate source keys are refused before anything is written; the merged
-    table goes to a new location and the table is repointed in one step.
+    table goes to a new location and the table is repointed in one step. Source
+    rows without a key cannot be merged and go to ``control.<table>_rejects``.
     """
     dups = C.require_unique_keys(source, keys)
     if not dups.isEmpty():
         raise DuplicateSourceKeys(f"{dups.count()} source keys occur more than once")
+    rejects = C.unmergeable_rows(source, keys).withColumn("reject_reason", F.lit("null_key"))
+    lake.commit(rejects, "control", f"{table}_rejects")
     merged = C.upsert(lake.read(layer, table), source, keys)
     return lake.commit(merged, layer, table)
 

@@ -3,14 +3,18 @@
 Each write goes to a fresh version directory; the catalog table is pointed at
 it only after Spark's job commit has finished. A reader therefore sees either
 the previous snapshot or the new one, never part of a run, and a stopped job
-leaves at most an unreferenced directory. Because the new version never
+leaves at most an unreferenced directory. A small pointer beside each table names
+its current version and is written last. Any later session finds the tables
+through these pointers, so jobs and streams go on after a restart without a
+shared catalog service. Because the new version never
 overwrites the directory being read, a job may read a table and replace it in
 the same plan (the upsert and incremental patterns need exactly that).
-Appends use ``insertInto``, which also commits atomically per job.
+Appends add files to the current version.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -41,6 +45,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._known: dict[tuple[str, str], str] = {}
         for layer in LAYERS:
             db = self.database(layer)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
@@ -52,11 +57,50 @@ class Lake:
         return f"{self.database(layer)}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
+        self._follow_pointer(layer, table)
         return self.spark.catalog.tableExists(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
+        self._follow_pointer(layer, table)
         return self.spark.table(self.name(layer, table))
 
+    def _pointers(self, layer: str, table: str):
+        """The file system, the folder of the table's pointers, and their names in order."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(f"{self.root}/{layer}/{table}/_pointers")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return files, folder, sorted(n for n in names if n.isdigit())
+
+    def _follow_pointer(self, layer: str, table: str) -> None:
+        """Register the version that the newest pointer names, if this session does not know it yet."""
+        files, folder, names = self._pointers(layer, table)
+        if not names or self._known.get((layer, table)) == names[-1]:
+            return
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        stream = files.open(hadoop.Path(folder, names[-1]))
+        try:
+            pointer = json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+        self._register(layer, table, pointer)
+        self._known[layer, table] = names[-1]
+
+    def _write_pointer(self, layer: str, table: str, pointer: dict) -> None:
+        """Make ``pointer`` the newest; the rename shows it to readers whole or not at all."""
+        files, folder, names = self._pointers(layer, table)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        number = f"{int(names[-1]) + 1 if names else 1:012d}"
+        draft = hadoop.Path(folder, f"draft-{uuid.uuid4().hex}")
+        stream = files.create(draft)
+        try:
+            stream.write(bytearray(json.dumps(pointer).encode()))
+        finally:
+            stream.close()
+        if not files.rename(draft, hadoop.Path(folder, number)):
+            raise RuntimeError(f"another job has just replaced {layer}.{table}")
+        self._known[layer, table] = number
+
     def _new_location(self, layer: str, table: str) -> str:
         version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         return f"{self.root}/{layer}/{table}/v={version}"
@@ -84,14 +128,20 @@ class Lake:
     def _point(
         self, layer: str, table: str, location: str, df: DataFrame, partition_by: str | None = None
     ) -> None:
-        full = self.name(layer, table)
-        if self.exists(layer, table):
+        # Declared from the DataFrame, so an empty first snapshot still has its schema.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        pointer = {"location": location, "columns": columns, "partition_by": partition_by}
+        self._register(layer, table, pointer)
+        self._write_pointer(layer, table, pointer)
+
+    def _register(self, layer: str, table: str, pointer: dict) -> None:
+        """Point the session's catalog at a stored version."""
+        full, location, partition_by = self.name(layer, table), pointer["location"], pointer["partition_by"]
+        if self.spark.catalog.tableExists(full):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         else:
-            # Declared from the DataFrame, so an empty first snapshot still has its schema.
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {full} ({pointer['columns']}) USING parquet{partitioned} LOCATION '{location}'")
         if partition_by:
             # Partition folders are tracked by the catalog: register what the write created.
             self.spark.catalog.recoverPartitions(full)
@@ -99,6 +149,7 @@ class Lake:
 
     def location(self, layer: str, table: str) -> str:
         """Folder the table currently points at."""
+        self._follow_pointer(layer, table)
         info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
         return info.filter(info.col_name == "Location").first()["data_type"]
 
