@@ -21,9 +21,8 @@ from caderno.llm.scratch import keep_columns
 BINS = 1 << 18
 BIAS = BINS
 SCALE = 20.0
-SHARDS = 4
 PASSES = 4
-RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 0.05, 0.01
+RATE, SMOOTHING, L1, L2 = 3.0, 1.0, 0.05, 0.01
 
 
 def train(labels: DataFrame, docs: DataFrame, label: str = "quality", max_rows: int = 20_000) -> np.ndarray:
@@ -32,18 +31,14 @@ def train(labels: DataFrame, docs: DataFrame, label: str = "quality", max_rows:
     ``labels`` has ``doc_id`` and the 0 or 1 ``label``; other rows are skipped. A model of
     fixed size gains little from more text, so it learns from ``max_rows`` labelled
     documents, picked by a hash of their id. They are few enough to send their ids to
-    every task, and are learnt in ``SHARDS`` parts whose weights are averaged.
+    every task, and to be learnt one after the other in a single one.
     """
     picked = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
-    shards = sample.select("text", "label", F.expr(f"pmod(xxhash64(text), {SHARDS})").alias("shard"))
-    learnt = shards.repartition(SHARDS, "shard").sortWithinPartitions(F.xxhash64("text", "shard")).mapInArrow(
-        learn, "feature int, weight double, rows long"
-    )
-    total = learnt.filter(f"feature = {BIAS}").agg(F.sum("rows")).first()[0] or 0
-    mean = learnt.groupBy("feature").agg((F.sum(F.col("weight") * F.col("rows")) / max(total, 1)).alias("weight"))
-    table, weights = mean.toArrow(), np.zeros(BINS + 1)
+    # A fixed order makes the result repeatable.
+    ordered = sample.select("text", "label").repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    table, weights = ordered.mapInArrow(learn, "feature int, weight double").toArrow(), np.zeros(BINS + 1)
     weights[table.column("feature").to_numpy()] = table.column("weight").to_numpy()
     return weights
 
@@ -82,7 +77,8 @@ def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, at = features(batch.column("text"))
         for i, y in enumerate(batch.column("label").to_pylist()):
             kinds, counts = np.unique(found[at[i] : at[i + 1]], return_counts=True)
-            rows.append((np.append(kinds, BIAS), np.append(SCALE * counts / max(counts.sum(), 1), 1.0), y))
+            shares = np.append(SCALE * counts / max(counts.sum(), 1), 1.0)
+            rows.append((np.append(kinds, BIAS).astype(np.int32), shares.astype(np.float32), y))
     gradients, squares = np.zeros(BINS + 1), np.zeros(BINS + 1)
 
     def weights(at):
@@ -97,8 +93,7 @@ def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gradients[at] += g - (np.sqrt(grown) - np.sqrt(squares[at])) / RATE * w
             squares[at] = grown
     found = weights(slice(None))
-    kept = np.union1d(np.flatnonzero(found), [BIAS]) if rows else np.zeros(0, np.int64)
+    kept = np.flatnonzero(found)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(kept.astype(np.int32)), pa.array(found[kept]), pa.array(np.full(len(kept), len(rows)))],
-        names=["feature", "weight", "rows"],
+        [pa.array(kept.astype(np.int32)), pa.array(found[kept])], names=["feature", "weight"]
     )

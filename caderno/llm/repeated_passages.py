@@ -108,6 +108,7 @@ def undecided(ranks: DataFrame) -> DataFrame:
 
 
 def by_text(parts: DataFrame) -> DataFrame:
+    """The anchors of each text in one row."""
     return parts.groupBy("key").agg(F.collect_list(F.struct("item", "parts")).alias("items"))
 
 
