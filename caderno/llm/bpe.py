@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from caderno.llm.scratch import fresh, keep_columns
 
-WORDS_KEPT = 600_000
+LETTERS_KEPT = 3_000_000
+NEVER = 1 << 60
 
 
 @cache
@@ -53,12 +54,22 @@ class WordEncoder:
         self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {tuple(pair): i for i, pair in enumerate(pairs)}
+        made = {a + b: rank for (a, b), rank in self.ranks.items()}
+        if any(max(made.get(a, -1), made.get(b, -1)) >= rank for (a, b), rank in self.ranks.items()):
+            raise ValueError(f"{file} merges tokens before it makes them")
         self.longest = max(len(t.removesuffix(self.end)) for t in self.vocabulary)
         self.pattern = regex.compile(splitter["pattern"]["Regex"])
         self.added = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
-        self.known: dict[str, tuple[bytes, str]] = {t: (np.int32(i).tobytes(), t) for t, i in self.added.items()}
-        self.follows = lru_cache(1 << 20)(self._follows)
+        self.packed = {t: np.int32(i).tobytes() for t, i in self.vocabulary.items()}
+        self.forget()
+        self.follows = lru_cache(1 << 18)(self._follows)
+
+    def forget(self) -> None:
+        """Start with no words known. Ids and tokens lie apart, as plain strings, which take least memory."""
+        self.word_ids = {t: np.int32(i).tobytes() for t, i in self.added.items()}
+        self.word_tokens = {t: t for t in self.added}
+        self.letters = 0
 
     def words(self, text: str) -> list[str]:
         """The words of a text in order; special tokens stand for themselves."""
@@ -73,40 +84,57 @@ class WordEncoder:
 
     def merge(self, letters: list[str]) -> list[str]:
         """Apply the merge rules to letters, the most frequent pair first."""
+        return self.merge_steps(letters)[0]
+
+    def merge_steps(self, letters: list[str]) -> tuple[list[str], list[tuple[str, int]], list[tuple[str, int]]]:
+        """Merged letters, and all tokens that were first and last on the way, each with the rank that ended it."""
+        firsts, lasts = [], []
         while len(letters) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(letters, letters[1:], strict=False)))
-            if rank == 1 << 60:
+            rank, at = min((self.ranks.get(pair, NEVER), i) for i, pair in enumerate(zip(letters, letters[1:], strict=False)))
+            if rank == NEVER:
                 break
+            if at == 0:
+                firsts.append((letters[0], rank))
+            if at == len(letters) - 2:
+                lasts.append((letters[-1], rank))
             letters = [*letters[:at], letters[at] + letters[at + 1], *letters[at + 2 :]]
-        return letters
+        return letters, [*firsts, (letters[0], NEVER)], [*lasts, (letters[-1], NEVER)]
 
-    def _follows(self, before: str, token: str) -> bool:
-        """Whether the merge rules leave ``before`` and ``token`` apart."""
+    @cache
+    def edges(self, token: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]] | None:
+        """First and last tokens on the way to a token, or None if the merge rules don't build it."""
         last = token.removesuffix(self.end)
-        letters = [*before, *last]
-        letters[-1] += token[len(last) :]
-        return self.merge(letters) == [before, token]
+        merged, firsts, lasts = self.merge_steps([*last[:-1], last[-1] + token[len(last) :]])
+        return (firsts, lasts) if merged == [token] else None
+
+    def _follows(self, before: str, token: str) -> bool:
+        """Whether the merge rules leave ``before`` and ``token`` apart.
+
+        They join them if some last part of the one and first part of the other merge before
+        either is gone. Of equal ranks the left one goes first.
+        """
+        left, right = self.edges(before), self.edges(token)
+        if not right:
+            return False
+        for a, a_ends in left[1]:
+            for b, b_ends in right[0]:
+                rank = self.ranks.get((a, b), NEVER)
+                if rank < a_ends and rank <= b_ends and rank < NEVER:
+                    return False
+        return True
 
     def last_token(self, word: str, size: int, states: list[str], end: str) -> str:
         """Last token of the first ``size`` letters, given the last tokens of all shorter prefixes."""
         for start in range(max(size - self.longest, 0), size):
             token = word[start:size] + end
-            if token in self.vocabulary and (self.follows(states[start], token) if start else self.whole(token)):
+            if token in self.vocabulary and (self.follows(states[start], token) if start else self.edges(token)):
                 return token
         raise ValueError(f"the vocabulary lacks letters of {word!r}")
 
-    @cache
-    def whole(self, token: str) -> bool:
-        """Whether the merge rules build the token when it stands alone."""
-        last = token.removesuffix(self.end)
-        return self.merge([*last[:-1], last[-1] + token[len(last) :]]) == [token]
-
     def learn(self, words: Iterable[str]) -> None:
         """Encode words not seen before, as branches of a trie in depth-first order."""
-        if len(self.known) > WORDS_KEPT:
-            self.known = {t: self.known[t] for t in self.added}
-        letters = byte_letters()
-        branches = sorted(("".join(letters[b] for b in w.encode()), w) for w in words if w not in self.known)
+        letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
+        branches = sorted((w.encode().decode("latin-1").translate(letters), w) for w in words if w not in self.word_ids)
         states, path = [""], ""
         for branch, word in branches:
             shared = len(os.path.commonprefix((path, branch)))
@@ -119,10 +147,23 @@ class WordEncoder:
                 tokens.append(states[size])
                 size -= len(states[size])
             tokens.reverse()
-            ids = np.array([self.vocabulary[t] for t in tokens], np.int32)
-            self.known[word] = ids.tobytes(), " ".join(tokens)
+            self.word_ids[word] = b"".join([self.packed[t] for t in tokens])
+            self.word_tokens[word] = " ".join(tokens)
+            self.letters += len(word)
             path = branch[:-1]
 
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
+        """Ids of each text, four bytes each, and the text that they decode to.
+
+        Words stay known until they have ``LETTERS_KEPT`` letters together.
+        """
+        if self.letters > LETTERS_KEPT:
+            self.forget()
+        split = [self.words(t) for t in texts]
+        self.learn({w for words in split for w in words})
+        ids, tokens = self.word_ids, self.word_tokens
+        return [b"".join([ids[w] for w in words]) for words in split], [" ".join([tokens[w] for w in words]) for words in split]
+
 
 @cache
 def encoder(file: str) -> WordEncoder:
@@ -140,18 +181,14 @@ def encode(docs: DataFrame, file: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def run(texts: pa.Array) -> pa.Array:
-        rules = encoder(file)
-        ids, decoded = [], []
+        parts = []
         for start in range(0, len(texts), 500):
-            split = [rules.words(t) for t in texts.slice(start, 500).to_pylist()]
-            rules.learn({w for words in split for w in words})
-            known = rules.known
-            for words in split:
-                ids.append(b"".join([known[w][0] for w in words]))
-                decoded.append(" ".join([known[w][1] for w in words]))
-        offsets = pa.array(np.array([0, *accumulate(len(x) // 4 for x in ids)], np.int32))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["token_ids", "decoded"])
+            ids, decoded = encoder(file).encode(texts.slice(start, 500).to_pylist())
+            offsets = pa.array(np.array([0, *accumulate(len(x) // 4 for x in ids)], np.int32))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            parts.append(pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["token_ids", "decoded"]))
+        empty = pa.array([], pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        return pa.concat_arrays(parts) if parts else empty
 
     found = fresh(docs, "found")
     out = docs.withColumn(found, run(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))))
