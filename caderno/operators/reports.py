@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderno.functions.dates import month_of, strict_date
-
-NUTRIENTS = ["proteina", "gordura", "carboidrato", "caloria"]
+from caderno.operators.facts import NUTRIENTS, dimension_by_food_unit
 
 
 def preview(df: DataFrame, n: int = 1000) -> DataFrame:
@@ -52,10 +51,6 @@ def audit_quantities(items: DataFrame, values: Sequence[float] = (10.0, 0.5), n:
     return items.filter(F.col("quantidade").isin(*[float(v) for v in values])).limit(n)
 
 
-def distinct_units(items: DataFrame) -> DataFrame:
-    return items.select("unidade").distinct()
-
-
 def daily_macros(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Net nutrient sums per subject and calendar date, newest first.
 
@@ -206,15 +201,29 @@ def monthly_top_foods(items: DataFrame, k: int = 5) -> DataFrame:
     return ranked.filter(F.col("posicao") <= k).select("subject_id", "mes", "posicao", "alimento", "itens")
 
 
-def unknown_food_backlog(items: DataFrame, fact: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Foods whose items get no calories, with item and subject counts and the reason."""
-    key = ["subject_id", "nome_arquivo", "ordem", "item_no", "part_no"]
-    unpriced = fact.filter(F.col("caloria").isNull()).select(*key)
-    rows = items.filter(F.col("alimento").isNotNull() & F.col("unidade").isNotNull()).join(
-        unpriced, key, "left_semi"
+def unknown_food_backlog(items: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Foods whose items get no calories, with item and subject counts and the reason.
+
+    Items are counted per food, unit and subject first, so only these counts meet the dimension.
+    An item has calories if its food and unit have them and it has a quantity.
+    """
+    per_subject = (
+        items.filter(F.col("alimento").isNotNull() & F.col("unidade").isNotNull())
+        .groupBy("alimento", "unidade", "subject_id")
+        .agg(F.count(F.lit(1)).alias("_all"), F.count("quantidade").alias("_measured"))
+    )
+    prices = (
+        dimension_by_food_unit(dimension)
+        .filter(F.col("caloria").isNotNull() & (F.col("quantidade_referencia") != 0))
+        .select(F.col("nome_alimento").alias("alimento"), F.col("unidade_de_medida").alias("unidade"), F.lit(True).alias("_priced"))
     )
-    counts = rows.groupBy("alimento", "unidade").agg(
-        F.count(F.lit(1)).alias("itens"), F.countDistinct("subject_id").alias("sujeitos")
+    unpriced = F.col("_all") - F.when(F.col("_priced"), F.col("_measured")).otherwise(0)
+    counts = (
+        per_subject.join(prices, ["alimento", "unidade"], "left")
+        .withColumn("_unpriced", unpriced)
+        .filter(F.col("_unpriced") > 0)
+        .groupBy("alimento", "unidade")
+        .agg(F.sum("_unpriced").alias("itens"), F.count("subject_id").alias("sujeitos"))
     )
     names = dimension.filter(F.col("nome_alimento").isNotNull()).groupBy(
         F.col("nome_alimento").alias("alimento")

@@ -149,7 +149,7 @@ def monthly_top_foods(spark: SparkSession, root: str) -> DataFrame:
 def unknown_food_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Foods whose items get no nutrients, with counts and the reason."""
     items, dim = _items_and_dimension(spark, root)
-    return R.unknown_food_backlog(items, FT.diet_fact(items, dim), dim)
+    return R.unknown_food_backlog(items, dim)
 
 
 def rejected_notes_report(spark: SparkSession, root: str) -> DataFrame:
