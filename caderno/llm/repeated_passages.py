@@ -75,10 +75,14 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     scratch = Scratch(texts.sparkSession)
     anchors = texts.mapInArrow(anchor_finder(min_bytes), ANCHORS)
     repeated = anchors.groupBy("inner").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("inner")
+    # Read back from a table, so that Spark can split a passage that very many texts share among tasks:
+    # it does not do so for a side that is still being grouped.
+    repeated = scratch.save(repeated, "repeated")
     first = anchors.join(repeated, "inner").select(
         "key", F.col("span").alias("item"), "span", F.lit(True).alias("open"), "inner", "outer"
     )
     runs = scratch.save(first, "runs-0")
+    scratch.drop("repeated")
     ranks = [scratch.save(rank(runs), "ranks-0")]
     wanted = by_text(undecided(ranks[0]))
     items = scratch.save(
