@@ -39,7 +39,9 @@ ANCHORS = "key long, span long, inner long, outer long"
 RUNS = "key long, item long, span long, open boolean, inner long, outer long"
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int = 200) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, text: str = "text", min_bytes: int = 200, whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte that lies in a ``min_bytes``-byte string which also starts elsewhere.
 
     Texts are compared as UTF-8 bytes, within and across documents; a string never spans
@@ -48,6 +50,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int
     ``n_removed`` and ``n_spans`` (maximal removed runs); input columns of these names are
     replaced. A null text counts as empty, texts under ``min_bytes`` are kept whole, and
     repeated rows are copies of each other. ``min_bytes`` can be 48 to 255.
+
+    A removed run can begin or end inside a character. With ``whole_characters`` it takes
+    all bytes of such a character along, so that what remains is valid UTF-8 again.
     """
     if not 48 <= min_bytes <= 255:
         raise ValueError("min_bytes must be between 48 and 255")
@@ -59,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int
 
     key, found, cut = fresh(docs, "key"), fresh(docs, "spans"), fresh(docs, "cut")
     joined = docs.withColumn(key, row_key).join(spans.toDF(key, found), key, "left")
-    out = joined.withColumn(cut, cutter(min_bytes)(content, F.col(found)))
+    out = joined.withColumn(cut, cutter(min_bytes, whole_characters)(content, F.col(found)))
     left = F.octet_length(f"{cut}.kept")
     return out.select(
         *keep_columns(docs, "kept", "n_bytes", "n_removed", "n_spans"),
@@ -265,8 +270,8 @@ def run_splitter(width: int, min_bytes: int):
     return split
 
 
-def cutter(min_bytes: int):
-    """Column function: a text without the bytes that its packed runs cover, and the number of gaps."""
+def cutter(min_bytes: int, whole_characters: bool = False):
+    """Column function: a text without the bytes (or characters) that its packed runs cover, and the number of gaps."""
     kind = pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())])
 
     @F.arrow_udf("kept binary, n_spans long")
@@ -281,6 +286,10 @@ def cutter(min_bytes: int):
                 np.add.at(depth, at - high, 1)
                 np.add.at(depth, at - low + min_bytes, -1)
                 covered = np.cumsum(depth[:-1]) > 0
+                if whole_characters and len(content):
+                    starts = np.flatnonzero((content & 0xC0) != 0x80)
+                    starts = starts if len(starts) and starts[0] == 0 else np.append(0, starts)
+                    covered = np.repeat(np.logical_or.reduceat(covered, starts), np.diff(starts, append=len(content)))
                 gaps.append(int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1)))
                 content = content[~covered]
             else:

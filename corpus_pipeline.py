@@ -27,8 +27,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages that occur more than once; characters cut in half go too."""
-    cut = repeated_passages.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.call_function("try_validate_utf8", "kept")).otherwise(F.col("text"))
+    cut = repeated_passages.remove_repeated_passages(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text")).select(docs.columns)
 
 
