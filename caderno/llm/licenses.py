@@ -1,9 +1,11 @@
-"""Licence notices in texts: fixed phrases, and lines that contain most of a notice's words.
+"""Licence notices in texts: fixed phrases, and lines or passages that contain most of a notice's words.
 
-Notices are found by an exact set-similarity join. Tokens are put in the order of their
+Notices are often wrapped, so besides single lines every passage about as long as the
+notice is compared, across line breaks. Both are found by an exact set-similarity join. Tokens are put in the order of their
 frequency in all texts, rarest first. A line can only reach the threshold if it has one of
 a notice's first tokens (prefix), enough tokens (length), and enough of them left behind
-the first common one (position). The few that pass are compared in full.
+the first common one (position). A passage must have one of the first tokens as well, so
+only the words around these are looked at. The few that pass are compared in full.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def find_licenses(docs: DataFrame, text: str = "text", notices: dict[str, str] |
     Adds ``n_words``; ``n_base``, the places of the fixed phrases, and ``first_word`` and
     ``last_word``, where the first and last of them start (null without any);
     ``base_labels`` of the phrases and ``labels`` of phrases and notices, sorted and joined
-    by commas; and ``score``, the largest share of a notice's words in one line, or 0 where
+    by commas; and ``score``, the largest share of a notice's words in one line or passage, or 0 where
     none reaches ``CONTAINMENT``. Null counts as empty; input columns of these names are replaced.
     """
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
@@ -100,24 +102,24 @@ def phrase_places(text: Column) -> Column:
 
 
 def notice_matches(texts: DataFrame, notices: dict[str, str]) -> DataFrame:
-    """Per text ``key``, the labels of notices that one of its lines contains, and the best containment."""
+    """Per text ``key``, the labels of notices that one of its lines or passages contains, and the best containment."""
     spark = texts.sparkSession
     wordings = spark.createDataFrame(list(notices.items()), "notice string, label string")
-    wordings = [(sorted(set(r.words)), r.label) for r in wordings.select(tokens(F.col("notice")).alias("words"), "label").collect()]
-    vocabulary = sorted({w for words, _ in wordings for w in words})
+    # A passage may have as many other words as a notice may lack.
+    wordings = [(sorted(set(r.words)), ceil(len(r.words) / CONTAINMENT - 1e-9), r.label) for r in wordings.select(tokens(F.col("notice")).alias("words"), "label").collect()]
+    vocabulary = sorted({w for words, _, _ in wordings for w in words})
     seen = texts.select(F.explode(tokens(F.col("text"))).alias("word")).filter(F.col("word").isin(vocabulary))
     counts = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rows = []
-    for words, label in wordings:
+    for words, length, label in wordings:
         words = sorted(words, key=order.index)
         needed = ceil(CONTAINMENT * len(words) - 1e-9)
-        rows += [(w, i, words, needed, label) for i, w in enumerate(words[: len(words) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, place int, words array<string>, needed int, label string")
+        rows += [(w, i, words, needed, length, label) for i, w in enumerate(words[: len(words) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, place int, words array<string>, needed int, length int, label string")
     rare = sorted({r[0] for r in rows})
-    lines = texts.filter(F.col("text").rlike(rf"(?i)(?<!{WORD})(?:{'|'.join(rare)})(?!{WORD})")).select(
-        "key", F.explode(F.split("text", "\n")).alias("line")
-    )
+    tried_texts = texts.filter(F.col("text").rlike(rf"(?i)(?<!{WORD})(?:{'|'.join(rare)})(?!{WORD})"))
+    lines = tried_texts.select("key", F.explode(F.split("text", "\n")).alias("line"))
     # A line's tokens that occur in notices, in the common order.
     known = lines.select("key", F.array_intersect(F.array(*map(F.lit, order)), tokens(F.col("line"))).alias("line"))
     tried = known.filter(F.size("line") >= min(r[3] for r in rows)).select(
@@ -126,5 +128,27 @@ def notice_matches(texts: DataFrame, notices: dict[str, str]) -> DataFrame:
     left = F.least(F.size("words") - F.col("place"), F.size("line") - F.col("at"))
     pairs = tried.join(F.broadcast(prefixes), "word").filter((F.size("line") >= F.col("needed")) & (left + F.col("place") >= F.col("needed")))
     common = F.size(F.array_intersect("words", "line"))
-    matches = pairs.filter(common >= F.col("needed")).select("key", "label", (common / F.size("words")).alias("share"))
+    in_lines = pairs.filter(common >= F.col("needed")).select("key", "label", (common / F.size("words")).alias("share"))
+    matches = in_lines.unionByName(passage_matches(tried_texts, prefixes, rare, max(r[4] for r in rows)))
     return matches.groupBy("key").agg(F.collect_set("label").alias("labels"), F.max("share").alias("share"))
+
+
+def passage_matches(texts: DataFrame, prefixes: DataFrame, rare: list[str], longest: int) -> DataFrame:
+    """Notices in passages of their ``length``, line breaks or not: text ``key``, ``label`` and ``share`` of the words."""
+
+    def around(ws: Column, i: Column) -> Column:
+        first = F.greatest(i - (longest - 1), F.lit(0))
+        return F.struct(
+            F.get(ws, i).alias("word"), (i - first).alias("at"), F.slice(ws, first + 1, i - first + longest).alias("around")
+        )
+
+    # The one-element array gives the words a name, so that they are not split again for every place.
+    places = F.transform(F.array(tokens(F.col("text"))), lambda ws: F.transform(
+        F.filter(F.transform(ws, lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull()), lambda i: around(ws, i)
+    ))
+    near = texts.select("key", F.inline(F.get(places, 0))).join(F.broadcast(prefixes), "word")
+    common = lambda ws: F.size(F.array_intersect("words", ws))
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
+    best = F.array_max(F.transform(starts, lambda s: common(F.slice("around", s + 1, F.col("length")))))
+    counted = near.filter(common(F.col("around")) >= F.col("needed")).withColumn("common", best)
+    return counted.filter("common >= needed").select("key", "label", (F.col("common") / F.size("words")).alias("share"))

@@ -27,6 +27,19 @@ def test_licenses(spark):
     assert got[6] == (12, 1, 9, 9, "gpl", "apache-2.0,gpl", 1.0)
 
 
+def test_wrapped_license_notices(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "Released\nunder the\nMIT License",
+        "released a record\nunder another name, and the students\nof MIT have a license to sing it",
+        "Licensed by its many authors and all of their heirs under the MIT License",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in find_licenses(docs).collect()}
+    assert got == {0: ("mit", 1.0), 1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("", 0.0), 4: ("mit", 1.0)}
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(4)
     items = [" ".join(made_up_words(rng, n)) for n in (8, 20, 50, 3)]
