@@ -1,7 +1,7 @@
 """Finds benchmark items that texts contain, whole or nearly so.
 
 Texts are compared with items in windows of the item's own size. A window is looked at
-where it shares a word shingle with an item, which every similar window does. Its SimHash
+where it has enough word shingles of items, in any order, which every similar window does. Its SimHash
 is then matched with the items' through an index of Hamming blocks: fingerprints within
 ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks. What passes is verified by
 the exact similarity of the weighted shingles.
@@ -37,7 +37,7 @@ def contaminated(
         items.select("item_id", F.size("words").alias("size"), shingle_hashes(F.col("words"), SHINGLE).alias("shingles")),
         "items",
     )
-    windows = scratch.save(shared_windows(texts, items), "windows")
+    windows = scratch.save(shared_windows(texts, items, similarity), "windows")
     # Copies of a text have the same windows; each of them is cut from its own row.
     starts = windows.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("starts"))
     found = texts.join(starts, "key").select("id", "starts", shingle_hashes(words(F.col("text")), SHINGLE).alias("all"))
@@ -51,17 +51,23 @@ def contaminated(
         .join(filed.select("*", F.posexplode(blocks(F.col("print"))).alias("block", "value")).alias("i"),
               ["size", "block", "value"])
         .filter(F.bit_count(F.col("w.print").bitwiseXOR(F.col("i.print"))) <= RADIUS)
-        .select("id", "item_id", "start", weighted_similarity(F.col("w.shingles"), F.col("i.shingles")).alias("similarity"))
+        .select("id", "item_id", "start", lines_up(F.col("w.shingles"), F.col("i.shingles")).alias("lines_up"),
+                weighted_similarity(F.col("w.shingles"), F.col("i.shingles")).alias("similarity"))
         .filter(F.col("similarity") >= similarity)
     )
-    best = F.max_by("start", F.struct("similarity", -F.col("start")))
-    result = near.groupBy("id", "item_id").agg(best.alias("first_word"), F.max("similarity").alias("similarity"))
-    return result.withColumnRenamed("id", id)
+    # Next to a window that lines up with the item, others can be more similar only by leaving out changed words.
+    best = F.max_by(F.struct("start", "similarity"), F.struct("lines_up", "similarity", -F.col("start")))
+    result = near.groupBy("id", "item_id").agg(best.alias("best"))
+    return result.select(F.col("id").alias(id), "item_id", F.col("best.start").alias("first_word"), "best.similarity")
 
 
-def shared_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows (key, size, start) that are as long as an item and share a shingle with it at the same place."""
-    places = items.select("size", F.posexplode("shingles").alias("place", "shingle"))
+def shared_windows(texts: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Windows (key, size, start) as long as an item of ``size`` words that can reach ``similarity`` with one.
+
+    A similar window has at least that share of the item's number of shingles from items of
+    this size, wherever they stand in it.
+    """
+    places = items.select("size", F.explode("shingles").alias("shingle")).distinct()
     listed = [r[0] for r in places.select("shingle").distinct().limit(LISTED + 1).collect()]
     at = F.transform(
         shingle_hashes(words(F.col("text")), SHINGLE),
@@ -70,9 +76,16 @@ def shared_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     # A benchmark of usual size is checked in the row; a larger one is left to the join.
     if len(listed) <= LISTED:
         at = F.filter(at, lambda x: x["shingle"].isin(listed))
-    hits = texts.select("key", F.inline(at))
-    start = F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")
-    return hits.join(places, "shingle").select("key", "size", start).distinct()
+    hits = texts.select("key", F.inline(at)).join(places, "shingle")
+    shared = hits.groupBy("key", "size").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    length = F.col("size") - SHINGLE + 1
+    needed = F.greatest(F.ceil(length * similarity - 1e-9).cast("int"), F.lit(1))
+    # Windows that hold ``needed`` shared shingles in a row, the first of them at ``a``.
+    spans = F.transform("at", lambda a, i: F.struct(
+        F.greatest(F.get("at", i + needed - 1) - length + 1, F.lit(0)).alias("low"), a.alias("high")
+    ))
+    ranges = shared.select("key", "size", F.inline(F.filter(spans, lambda x: x["low"] <= x["high"])))
+    return ranges.select("key", "size", F.explode(F.sequence("low", "high")).alias("start")).distinct()
 
 
 def simhash(shingles: Column) -> Column:
@@ -94,6 +107,11 @@ def blocks(print: Column) -> Column:
     ))
 
 
+def lines_up(a: Column, b: Column) -> Column:
+    """Whether two lists have the same value at some place."""
+    return F.exists(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), lambda same: same)
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two lists that counts repeats."""
     count = lambda xs, x: F.size(F.filter(xs, lambda y: y == x))

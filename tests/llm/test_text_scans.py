@@ -55,6 +55,16 @@ def test_benchmark_items_are_found(spark):
     assert contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_a_moved_part_are_found(spark):
+    rng = random.Random(9)
+    item, fill = made_up_words(rng, 60), made_up_words(rng, 80)
+    texts = [[*fill[:40], *item[10:], *item[:10], *fill[40:]], [*fill[:40], *item[:54]], [*fill[:40], *item[:30], *fill[40:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id int, text string")
+    found = {r.doc_id: (r.first_word, round(r.similarity, 3)) for r in contaminated(docs, bench).collect()}
+    assert found == {0: (40, 0.867), 1: (40, 0.893)}
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(6)
     texts = [" ".join(made_up_words(rng, rng.choice([0, 3, 40, 400]))) for _ in range(60)]
