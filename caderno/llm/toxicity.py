@@ -26,7 +26,7 @@ from caderno.llm.scratch import Scratch, keep_columns
 STEM = 5
 CHANCE = 5.0  # standard deviations of a count that are put down to chance
 SLOTS = 1 << 20
-COUNTS = "unit long, toxic long, ordinary long, after_toxic long, after_ordinary long"
+COUNTS = "unit long, before long, toxic long, ordinary long, after_toxic long, after_ordinary long"
 CLASSES = ("toxic", "ordinary")
 
 
@@ -63,9 +63,10 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(toxic).cast("int").alias("toxic"))
     rows = scratch.save(rows.filter("toxic in (0, 1)"), "labelled")
     held = F.expr("pmod(xxhash64(text), 5) = 0")
-    counts = rows.filter(~held).mapInArrow(count_words, COUNTS).groupBy("unit").agg(
-        *(F.sum(c).alias(c) for c in CLASSES), *(F.bit_or(f"after_{c}").alias(f"after_{c}") for c in CLASSES)
+    pairs = rows.filter(~held).mapInArrow(count_words, COUNTS).groupBy("unit", "before").agg(
+        *(F.sum(c).alias(c) for c in CLASSES), *(F.max(f"after_{c}").alias(f"after_{c}") for c in CLASSES)
     )
+    counts = pairs.groupBy("unit").agg(*(F.sum(f"{at}{c}").alias(f"{at}{c}") for at in ("", "after_") for c in CLASSES))
     model = ToxicityModel(*class_differences(scratch.save(counts, "counts")))
     scored = rows.filter(held).select("toxic", F.round(evidence(model, F.col("text")), 2).alias("x"))
     points = scored.groupBy("x").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
@@ -92,44 +93,44 @@ def words_and_stems(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function from labelled texts to counts: texts of each class that hold a word or stem.
+    """Arrow function from labelled texts to words or stems, each with the different words ``before`` it.
 
-    ``after_*`` has a bit for each of 64 groups of words that come before it.
+    ``after_*`` is 1 where a class has the pair. The number of texts of each class that hold
+    the word or stem stands in the first of its rows, and 0 in the others.
     """
     for batch in batches:
         words, stems, at = words_and_stems(batch.column("text"))
         text = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(at))
         before = np.append(np.uint64(0), words[:-1])
         before[at[:-1][np.diff(at) > 0]] = 0
-        bits = np.uint64(1) << (before >> np.uint64(58))
         toxic = (batch.column("toxic").to_numpy(zero_copy_only=False) == 1)[text.astype(np.int64)]
         for units in (words, stems):
-            order = np.lexsort((text, units))
-            unit, where, bad, bit = units[order], text[order], toxic[order], bits[order]
-            if not len(unit):
+            if not len(units):
                 continue
-            first = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1])))
-            once = np.concatenate(([True], (where[1:] != where[:-1]) | (unit[1:] != unit[:-1])))
-            columns = [
-                unit[first],
-                np.add.reduceat((once & bad).astype(np.int64), first),
-                np.add.reduceat((once & ~bad).astype(np.int64), first),
-                np.bitwise_or.reduceat(np.where(bad, bit, np.uint64(0)), first),
-                np.bitwise_or.reduceat(np.where(bad, np.uint64(0), bit), first),
-            ]
+            order = np.lexsort((text, units))
+            unit, where, bad = units[order], text[order], toxic[order]
+            new = np.concatenate(([True], unit[1:] != unit[:-1]))
+            once = new | np.concatenate(([True], where[1:] != where[:-1]))
+            texts = [np.add.reduceat((once & c).astype(np.int64), np.flatnonzero(new)) for c in (bad, ~bad)]
+            order = np.lexsort((before, units))
+            unit, word, bad = units[order], before[order], toxic[order]
+            new = np.concatenate(([True], unit[1:] != unit[:-1]))
+            pair = np.flatnonzero(new | np.concatenate(([True], word[1:] != word[:-1])))
+            columns = [unit[pair], word[pair]]
+            for n in texts:
+                columns.append(np.zeros(len(pair), np.int64))
+                columns[-1][new[pair]] = n
+            columns += [np.maximum.reduceat(c.astype(np.int64), pair) for c in (bad, ~bad)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c.view(np.int64)) for c in columns],
-                names=["unit", *CLASSES, *(f"after_{c}" for c in CLASSES)],
+                names=["unit", "before", *CLASSES, *(f"after_{c}" for c in CLASSES)],
             )
 
 
 def class_differences(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Words and stems whose likelihoods differ between the classes, with the differences."""
     for c in CLASSES:
-        # How many different words the set bits stand for; with all bits set, any number.
-        free = 64 - F.bit_count(f"after_{c}")
-        different = F.when(free > 0, F.log(F.lit(64.0) / free) * 64).otherwise(F.lit(float("inf")))
-        counts = counts.withColumn(c, F.least(F.col(c).cast("double"), different))
+        counts = counts.withColumn(c, F.least(c, f"after_{c}").cast("double"))
     share = counts.agg(F.try_divide(F.sum("toxic"), F.sum("toxic") + F.sum("ordinary"))).first()[0] or 0.0
     if not 0 < share < 1:
         return np.zeros(0, np.uint64), np.zeros(0)

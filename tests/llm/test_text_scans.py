@@ -3,6 +3,8 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
+
 from caderno.llm import quality, toxicity
 from caderno.llm.decontamination import contaminated
 from caderno.llm.fingerprints import compare_with_edits
@@ -103,3 +105,14 @@ def test_classifiers_learn_marked_words(spark):
     right = [(r.score >= 0.5) == (r.quality == 1) for r in quality.score(test, weights).collect()]
     assert sum(right) >= 0.9 * len(right)
     assert toxicity.score(docs, toxicity.train(docs.limit(0))).count() == len(rows)
+
+
+def test_copies_of_a_toxic_text_do_not_mark_its_ordinary_words(spark):
+    rng = random.Random(10)
+    common, others = [f"c{i}common" for i in range(40)], [f"o{i}other" for i in range(5000)]
+    text = lambda: [w for _ in range(30) for w in (rng.choice(others), rng.choice(common))]
+    rows = [(" ".join([*text(), *["vileword"] * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(1800)]
+    rows += [(" ".join(text()), 1) for _ in range(5)] * 800
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    of = lambda words: model.of(toxicity.words_and_stems(pa.array([" ".join(words)]))[0])
+    assert not of(common).any()
