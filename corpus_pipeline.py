@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caderno.llm import bpe, decontamination, queries, repeated_passages, simhash, toxicity
 from caderno.llm.scratch import Scratch
@@ -16,13 +17,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id.
+    """One row of each group of near duplicates: that with the smallest id, and of those the first by content.
 
-    Rows that repeat an id are one document. Rows without an id cannot be named and stay.
+    Rows that repeat an id or have none are told apart by their content; of equal rows one stays.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    dropped = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    simple = [f"`{f.name}`" for f in docs.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5("text"), F.xxhash64(*simple))
+    named = docs.withColumn("row", row)
+    first = simhash.near_duplicate_groups(named, "row").select(F.col("component_id").alias("row")).distinct()
+    return named.dropDuplicates(["row"]).join(first, "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
