@@ -25,14 +25,13 @@ from caderno.llm.scratch import Scratch, keep_columns
 
 STEM = 5
 CHANCE = 5.0  # standard deviations of a count that are put down to chance
-SLOTS = 1 << 20
 COUNTS = "unit long, before long, toxic long, ordinary long, after_toxic long, after_ordinary long"
 CLASSES = ("toxic", "ordinary")
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of words and stems, found by slot, and the curve to a probability."""
+    """Log-likelihood differences of words and stems, in the order of their hashes, and the curve to a probability."""
 
     units: np.ndarray
     differences: np.ndarray
@@ -40,22 +39,22 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def __post_init__(self):
-        self.slots = np.full(SLOTS, len(self.units), np.int32)
-        self.slots[self.units & np.uint64(SLOTS - 1)] = np.arange(len(self.units))
-        self.units = np.append(self.units, np.uint64(0))
-        self.differences = np.append(self.differences, 0.0)
+        order = np.argsort(self.units)
+        self.units, self.differences = self.units[order], self.differences[order]
 
     def of(self, units: np.ndarray) -> np.ndarray:
         """The difference of each unit, 0 for unknown ones."""
-        at = self.slots[units & np.uint64(SLOTS - 1)]
+        if not len(self.units):
+            return np.zeros(len(units))
+        at = np.minimum(np.searchsorted(self.units, units), len(self.units) - 1)
         return np.where(self.units[at] == units, self.differences[at], 0.0)
 
 
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Fit both models on all of ``labelled`` (``toxic`` 1 or 0; other rows are skipped).
 
-    Counts are summed in each task first. At most ``SLOTS`` words and stems reach the
-    driver, however large the corpus. A fifth of the rows, by a hash of the text, is kept
+    Counts are summed in each task first. Only words and stems that differ between the
+    classes reach the driver, 16 bytes for each. A fifth of the rows, by a hash of the text, is kept
     out of the counts and fits the curve from differences to probabilities. Without rows
     of both classes every text scores the same.
     """
@@ -140,12 +139,8 @@ def class_differences(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         beyond = F.greatest(F.col(c) - shared - CHANCE * F.sqrt(shared + 0.5), F.lit(0.0))
         likelihood[c] = F.log1p(beyond / shared)
     rows = (
-        counts.select("unit", (F.col("toxic") + F.col("ordinary")).alias("n"),
-                      (likelihood["toxic"] - likelihood["ordinary"]).alias("difference"))
+        counts.select("unit", (likelihood["toxic"] - likelihood["ordinary"]).alias("difference"))
         .filter("difference != 0")
-        .groupBy(F.col("unit").bitwiseAND(SLOTS - 1).alias("slot"))
-        .agg(F.max_by(F.struct("unit", "difference"), F.struct("n", "unit")).alias("kept"))
-        .select("kept.*")
         .toArrow()
     )
     return rows.column("unit").to_numpy().view(np.uint64), rows.column("difference").to_numpy()

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 
 from caderno.llm import quality, toxicity
@@ -116,3 +117,9 @@ def test_copies_of_a_toxic_text_do_not_mark_its_ordinary_words(spark):
     model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
     of = lambda words: model.of(toxicity.words_and_stems(pa.array([" ".join(words)]))[0])
     assert not of(common).any()
+
+
+def test_words_whose_hashes_end_alike_are_all_kept():
+    units = np.array([7 + (3 << 40), 7, 7 + (1 << 20)], np.uint64)
+    model = toxicity.ToxicityModel(units, np.array([1.0, 2.0, 3.0]))
+    assert model.of(np.array([7, 8, 7 + (1 << 20), 7 + (3 << 40), 1 << 63], np.uint64)).tolist() == [2, 0, 3, 1, 0]
