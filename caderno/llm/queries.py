@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderno.llm import (
-    bpe, decontamination, fingerprints, licenses, quality, repeated_passages, simhash, token_counts, toxicity, url_filter,
+    alignment, bpe, decontamination, fingerprints, language, licenses, quality, repeated_passages, simhash, token_counts,
+    toxicity, url_filter,
 )
 
 TOXIC_FROM = 0.3
@@ -120,3 +121,21 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a fourth of them is held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs.drop("lang"), language.train(docs.filter(fold(4) != 2)))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rated = alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", groups, "links"))
+    return rated.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
