@@ -8,6 +8,7 @@ places on by one token, and finished texts leave the vector.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from caderno.llm.bpe import byte_letters
 from caderno.llm.scratch import Scratch, fresh, keep_columns
+from caderno.llm.token_counts import PRE_TOKENS
 
 TEXTS_AT_ONCE = 256
 #: A longer text takes several places in the vector, so that no text keeps the others waiting.
@@ -34,7 +36,7 @@ RESULT = T.StructType().add("n_a", "long").add("n_b", "long").add("groups", "str
 def tokenizer(file: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """Function from texts to ids of the texts after a space, and the bytes of each id.
 
-    Files called ``*.model`` belong to ``sentencepiece``, others to ``tokenizers`` (byte-level).
+    Files called ``*.model`` belong to ``sentencepiece``, others to ``tokenizers`` and are byte-level.
     """
     if file.endswith(".model"):
         pieces = SentencePieceProcessor(model_file=file)
@@ -43,16 +45,20 @@ def tokenizer(file: str) -> tuple[Callable[[list[str]], list[list[int]]], list[b
             bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
-    library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
-    library.no_truncation()
-    library.no_padding()
+    with open(file, encoding="utf-8") as f:
+        rules = json.load(f)
+    model, before, special = rules["model"], rules["pre_tokenizer"], {t["content"] for t in rules["added_tokens"]}
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if before["type"] != "ByteLevel" or not before["use_regex"] or rules["normalizer"] or made != sorted(made):
+        raise ValueError(f"{file} holds another kind of tokenizer")
     letters = {c: b for b, c in byte_letters().items()}
-    vocabulary = library.get_vocab(with_added_tokens=False)
-    contents = [b""] * (max(vocabulary.values()) + 1)
-    for name, i in vocabulary.items():
-        contents[i] = bytes(letters[c] for c in name)
-    return lambda texts: [e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], contents
+    ids = {bytes(letters[c] for c in name): i for name, i in model["vocab"].items() if name not in special}
+    contents = [b""] * (max(ids.values()) + 1)
+    for content, i in ids.items():
+        contents[i] = content
+    # As ids follow the order of merges, tiktoken gives the same tokens, in a fourth of the time.
+    library = Encoding(file, pat_str=PRE_TOKENS.pattern, mergeable_ranks=ids, special_tokens={})
+    return lambda texts: [library.encode_ordinary(" " + t) for t in texts], contents
 
 
 @cache
@@ -162,11 +168,14 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     @F.arrow_udf("n_best long, count_sum long")
     def rate(links: pa.Array) -> pa.Array:
         pairs, n, best = known.value
-        a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in links.flatten().flatten())
-        at = np.searchsorted(pairs, (a << 32) + b)
-        ends = np.concatenate(([0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))))
-        sums = [np.diff(np.concatenate(([0], np.cumsum(x[at])))[ends]) for x in (best.astype(np.int64), n)]
-        return pa.StructArray.from_arrays([pa.array(s) for s in sums], names=["n_best", "count_sum"])
+        sums = [np.zeros((2, 0), np.int64)]
+        for start in range(0, len(links), TEXTS_AT_ONCE):
+            part = links.slice(start, TEXTS_AT_ONCE)
+            a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in part.flatten().flatten())
+            at = np.searchsorted(pairs, (a << 32) + b)
+            ends = np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False))
+            sums.append(np.diff([np.concatenate(([0], np.cumsum(x[at])))[ends] for x in (best.astype(np.int64), n)], prepend=0))
+        return pa.StructArray.from_arrays([pa.array(s) for s in np.concatenate(sums, axis=1)], names=["n_best", "count_sum"])
 
     rated = fresh(aligned, "rated")
     out = aligned.withColumn(rated, rate("links"))

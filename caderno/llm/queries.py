@@ -52,9 +52,7 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Model learnt from the labelled documents outside the held-out fold."""
-    labels = table(spark, root, "labels").select("doc_id", "toxic")
-    docs = table(spark, root, "documents").select("doc_id", "text").filter(fold(4) != 2)
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(table(spark, root, "labels").filter(fold(4) != 2), table(spark, root, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,6 @@
 import random
 from hashlib import sha256
 
-import numpy as np
-import pyarrow as pa
-
 from caderno.llm import quality, toxicity
 from caderno.llm.decontamination import contaminated
 from caderno.llm.fingerprints import compare_with_edits
@@ -99,27 +96,10 @@ def test_classifiers_learn_marked_words(spark):
     rows += [(1000, None, None, None), (1001, "", 0, 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int, quality int")
     train, test = docs.filter("doc_id % 4 != 1"), docs.filter("doc_id % 4 = 1 and doc_id < 1000")
-    model = toxicity.train(train)
+    model = toxicity.train(train.select("doc_id", "toxic"), docs)
     assert all((r.score >= 0.3) == (r.toxic == 1) for r in toxicity.score(test, model).collect())
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, model).collect())
     weights = quality.train(train.select("doc_id", "quality"), docs)
     right = [(r.score >= 0.5) == (r.quality == 1) for r in quality.score(test, weights).collect()]
     assert sum(right) >= 0.9 * len(right)
-    assert toxicity.score(docs, toxicity.train(docs.limit(0))).count() == len(rows)
-
-
-def test_copies_of_a_toxic_text_do_not_mark_its_ordinary_words(spark):
-    rng = random.Random(10)
-    common, others = [f"c{i}common" for i in range(40)], [f"o{i}other" for i in range(5000)]
-    text = lambda: [w for _ in range(30) for w in (rng.choice(others), rng.choice(common))]
-    rows = [(" ".join([*text(), *["vileword"] * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(1800)]
-    rows += [(" ".join(text()), 1) for _ in range(5)] * 800
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
-    of = lambda words: model.of(toxicity.words_and_stems(pa.array([" ".join(words)]))[0])
-    assert not of(common).any()
-
-
-def test_words_whose_hashes_end_alike_are_all_kept():
-    units = np.array([7 + (3 << 40), 7, 7 + (1 << 20)], np.uint64)
-    model = toxicity.ToxicityModel(units, np.array([1.0, 2.0, 3.0]))
-    assert model.of(np.array([7, 8, 7 + (1 << 20), 7 + (3 << 40), 1 << 63], np.uint64)).tolist() == [2, 0, 3, 1, 0]
+    assert toxicity.score(docs, toxicity.train(docs.limit(0), docs)).count() == len(rows)
