@@ -1,6 +1,7 @@
 """Native text operators and classifiers on small texts made up for the tests."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 from caderno.llm import quality, toxicity
@@ -50,7 +51,7 @@ def test_benchmark_items_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     bench = spark.createDataFrame([*enumerate(items), (9, None)], "item_id int, text string")
     found = {(r.doc_id, r.item_id, r.first_word) for r in contaminated(docs, bench).collect()}
-    assert found == {(1, 0, 60), (2, 1, 0), (3, 2, 60)}
+    assert found == {(1, 0, 60), (2, 1, 0), (3, 2, 60), (7, 3, 0)}
     assert contaminated(docs.limit(0), bench).count() == 0
     assert contaminated(docs, bench.limit(0)).count() == 0
 
@@ -65,6 +66,34 @@ def test_benchmark_items_with_a_moved_part_are_found(spark):
     assert found == {0: (40, 0.867), 1: (40, 0.893)}
 
 
+def test_found_items_equal_trying_every_window(spark):
+    rng = random.Random(15)
+    items = [made_up_words(rng, n) for n in (30, 30, 45)]
+    items[1][:20] = items[0][:20]
+    texts = []
+    for i in range(80):
+        part = list(rng.choice(items))
+        for at in rng.sample(range(len(part)), rng.choice([0, 0, 1, 2])):
+            part[at] = "changed"
+        cut = rng.randint(0, 8) if i % 2 else 0
+        texts.append([*made_up_words(rng, rng.randint(0, 20)), *part[: len(part) - cut], *made_up_words(rng, 0 if cut else 5)])
+    texts += [texts[0], texts[1]]
+    shingles = lambda ws: [tuple(ws[i : i + 5]) for i in range(len(ws) - 4)]
+    want = {}
+    for i, text in enumerate(texts):
+        found = shingles(text)
+        for j, item in enumerate(map(shingles, items)):
+            for start in range(len(found)):
+                a, b = Counter(found[start : start + len(item)]), Counter(item)
+                if (a & b).total() / (a | b).total() >= 0.8:
+                    want.setdefault((i, j), set()).add(start)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.first_word for r in contaminated(docs, bench).collect()}
+    assert got.keys() == want.keys() and 40 < len(got) < 120
+    assert all(start in want[pair] for pair, start in got.items())
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(6)
     texts = [" ".join(made_up_words(rng, rng.choice([0, 3, 40, 400]))) for _ in range(60)]
