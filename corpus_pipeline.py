@@ -36,9 +36,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without benchmark items."""
-    found = decontamination.contaminated(docs, queries.table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without benchmark items. Rows are told apart by their text, so that none needs an id."""
+    keyed = docs.withColumn("key", F.xxhash64("text"))
+    found = decontamination.contaminated(keyed, queries.table(spark, root, "benchmark"), id="key")
+    return keyed.join(found.select("key").distinct(), "key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
