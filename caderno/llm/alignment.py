@@ -14,7 +14,6 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,28 +157,16 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     Of two linked tokens one ends with the other. So the different pairs are at most as many
     as the bytes of both vocabularies, and every task can hold their counts.
     """
-    aligned = Scratch(aligned.sparkSession).save(aligned, "aligned")
-    counts = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    best = F.col("n") == F.max("n").over(Window.partitionBy("b"))
-    pair = F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")
-    table = counts.select(pair.alias("pair"), "n", best.alias("best")).orderBy("pair").toArrow()
-    known = SparkContext.getOrCreate().broadcast([table.column(c).to_numpy() for c in ("pair", "n", "best")])
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def rate(links: pa.Array) -> pa.Array:
-        pairs, n, best = known.value
-        sums = [np.zeros((2, 0), np.int64)]
-        for start in range(0, len(links), TEXTS_AT_ONCE):
-            part = links.slice(start, TEXTS_AT_ONCE)
-            a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in part.flatten().flatten())
-            at = np.searchsorted(pairs, (a << 32) + b)
-            ends = np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False))
-            sums.append(np.diff([np.concatenate(([0], np.cumsum(x[at])))[ends] for x in (best.astype(np.int64), n)], prepend=0))
-        return pa.StructArray.from_arrays([pa.array(s) for s in np.concatenate(sums, axis=1)], names=["n_best", "count_sum"])
-
-    rated = fresh(aligned, "rated")
-    out = aligned.withColumn(rated, rate("links"))
-    return out.select(
-        *keep_columns(aligned, "links", "n_links", "n_best", "count_sum"),
-        F.size("links").cast("long").alias("n_links"), f"{rated}.n_best", f"{rated}.count_sum",
+    row = fresh(aligned, "row")
+    aligned = Scratch(aligned.sparkSession).save(aligned.withColumn(row, F.monotonically_increasing_id()), "aligned")
+    links = aligned.select(F.col(row).alias("row"), F.inline("links"))
+    counts = links.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("best", (F.col("n") == F.max("n").over(Window.partitionBy("b"))).cast("int"))
+    # All links of a text are in one task, which sums them before anything is shuffled.
+    names = ("n_links", "n_best", "count_sum")
+    sums = [F.sum(c).alias(name) for c, name in zip((F.lit(1), "best", "n"), names, strict=True)]
+    rated = links.join(F.broadcast(counts), ["a", "b"]).groupBy("row").agg(*sums).withColumnRenamed("row", row)
+    kept = keep_columns(aligned, row, "links", *names)
+    return aligned.select(row, *kept).join(rated, row, "left").select(
+        *kept, *(F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names)
     )
