@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     wanted = by_text(undecided(ranks[0]))
     items = scratch.save(
         texts.join(wanted, "key").select("key", F.inline("items"), "text").select(
-            "key", "item", "parts", surroundings(min_bytes)("text", "item").alias("around")
+            "key", "item", "parts", surroundings(F.col("text"), F.col("item"), min_bytes).alias("around")
         ),
         "items",
     )
@@ -216,17 +216,10 @@ def unpack(span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return span >> 16, (span >> 8) & 255, span & 255
 
 
-def surroundings(min_bytes: int):
-    """Column function: the bytes that an anchor's windows cover."""
-
-    @F.arrow_udf("binary")
-    def cut(text: pa.Array, span: pa.Array) -> pa.Array:
-        data, offsets = text_buffer(text)
-        at, high, low = unpack(span.to_numpy(zero_copy_only=False))
-        starts, ends = offsets[:-1] + at - high, offsets[:-1] + at - low + min_bytes
-        return pa.array([data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())
-
-    return cut
+def surroundings(text: Column, span: Column, min_bytes: int) -> Column:
+    """The bytes of ``text`` that an anchor's windows cover."""
+    at, high, low = F.shiftright(span, 16), F.shiftright(span, 8).bitwiseAND(255), span.bitwiseAND(255)
+    return F.substring(text.cast("binary"), (at - high + 1).cast("int"), (high - low + min_bytes).cast("int"))
 
 
 def run_splitter(width: int, min_bytes: int):
