@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,41 +230,81 @@ def apply_estimates(catalog: DataFrame, estimates: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def build_requests(dimension: DataFrame, batch_size: int = 8, template: str = "") -> DataFrame:
-    """Group pending foods into batch requests of 1 to ``batch_size`` ids.
+FOOD_FIELDS = [KEY, "nome_alimento", "unidade_de_medida", "quantidade_referencia"]
 
-    The payload is ``template``, the instructions to the service if it needs any
-    (:data:`ESTIMATE_PROMPT` for language models), and then the foods as JSON with all
-    four fields, null ones too.
 
-    Foods are spread over ``ceil(pending / batch_size)`` hash buckets of their
+def batched(foods: DataFrame, batch_size: int) -> DataFrame:
+    """``foods`` gathered in requests of 1 to ``batch_size``: request_no, foods (ordered by id).
+
+    Foods are spread over ``ceil(foods / batch_size)`` hash buckets of their
     id, numbered by id within each bucket, and cut into runs of
     ``batch_size``. Every window is partitioned by bucket (about one batch of
-    rows each), so no step gathers all pending foods in one task. The
-    pending count is one scalar action.
+    rows each), so no step gathers all foods in one task. Their count is one
+    scalar action.
     """
-    from pyspark.sql import Window
-
-    pending = dimension.filter(F.col("status") == STATUS_PENDING).select(
-        KEY, "nome_alimento", "unidade_de_medida", "quantidade_referencia"
-    )
-    buckets = max(1, -(-pending.count() // batch_size))
+    buckets = max(1, -(-foods.count() // batch_size))
     bucket = F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets))
-    staged = pending.withColumn("_bucket", bucket)
+    staged = foods.withColumn("_bucket", bucket)
     rn = F.row_number().over(Window.partitionBy("_bucket").orderBy(KEY)) - 1
-    staged = staged.withColumn("request_no", F.col("_bucket") * F.lit(1 << 20) + F.floor(rn / batch_size))
-    grouped = staged.groupBy("request_no").agg(
-        F.sort_array(
-            F.collect_list(F.struct(KEY, "nome_alimento", "unidade_de_medida", "quantidade_referencia"))
-        ).alias("foods")
-    )
-    return grouped.select(
-        F.col("request_no").cast("bigint").alias("request_no"),
+    request = (F.col("_bucket") * F.lit(1 << 20) + F.floor(rn / batch_size)).cast("bigint").alias("request_no")
+    staged = staged.select(request, F.struct(*foods.columns).alias("food"))
+    return staged.groupBy("request_no").agg(F.sort_array(F.collect_list("food")).alias("foods"))
+
+
+def request_payload(foods: str = "foods") -> Column:
+    """Foods as JSON with all their fields, null ones too."""
+    return F.to_json(foods, {"ignoreNullFields": "false"})
+
+
+def pending_foods(dimension: DataFrame) -> DataFrame:
+    return dimension.filter(F.col("status") == STATUS_PENDING).select(*FOOD_FIELDS)
+
+
+def build_requests(dimension: DataFrame, batch_size: int = 8, template: str = "") -> DataFrame:
+    """Group pending foods into batch requests of 1 to ``batch_size`` ids.
+
+    The payload is ``template``, the instructions to the service if it needs any
+    (:data:`ESTIMATE_PROMPT` for language models), and then the foods as JSON.
+    """
+    return batched(pending_foods(dimension), batch_size).select(
+        "request_no",
         F.transform("foods", lambda f: f[KEY]).alias("food_ids"),
-        F.concat(F.lit(template), F.to_json("foods", {"ignoreNullFields": "false"})).alias("payload"),
+        F.concat(F.lit(template), request_payload()).alias("payload"),
     )
 
 
+EXAMPLE_FIELDS = ["nome_alimento", "unidade_de_medida", "quantidade_referencia", "categoria_alimento", *NUTRIENTS]
+EXAMPLE_PROMPT = """Estimate the attributes of each food or activity in the list below. Its exemplos are similar ones
+that experts have labelled, the most similar first; use them where they fit.
+
+{}
+
+Reply with nothing but a JSON array that has one object for each id_alimento, with these fields:
+id_alimento, categoria_alimento, imprecisao (Baixo, Medio or Alto; Alto when unsure), and proteina,
+gordura, carboidrato and caloria as integers for quantidade_referencia of unidade_de_medida.
+"""
+
+
+def build_example_requests(
+    dimension: DataFrame, similar: DataFrame, reviewed: DataFrame, batch_size: int = 8, template: str = EXAMPLE_PROMPT
+) -> DataFrame:
+    """Batch requests whose foods carry similar reviewed ones: request_no, food_ids, payload, prompt.
+
+    ``similar`` ranks labels of ``reviewed`` for each food (id_alimento, posicao, label_id).
+    ``template`` holds one ``{}``, which the payload replaces. Foods without examples have none.
+    """
+    labelled = similar.join(reviewed.select("label_id", F.struct(*EXAMPLE_FIELDS).alias("example")), "label_id")
+    ranked = labelled.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("posicao", "example"))).alias("ranked"))
+    nothing = F.array().cast(ranked.select("ranked.example").schema[0].dataType)
+    foods = pending_foods(dimension).join(ranked, KEY, "left").select(
+        *FOOD_FIELDS, F.coalesce(F.col("ranked.example"), nothing).alias("exemplos")
+    )
+    requests = batched(foods, batch_size).select(
+        "request_no", F.transform("foods", lambda f: f[KEY]).alias("food_ids"), request_payload().alias("payload")
+    )
+    return requests.withColumn("prompt", F.replace(F.lit(template), F.lit("{}"), F.col("payload")))
+
+
 #: Instructions for a language model that estimates nutrients; the foods follow as JSON.
 ESTIMATE_PROMPT = """Estimate the attributes of each food or activity in the list below.
 Nutrients are whole grams and calories whole kcal for quantidade_referencia of unidade_de_medida;
@@ -347,8 +387,6 @@ def parse_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         c = F.coalesce(cond, F.lit(True))
         reason = F.when(c, F.lit(name)) if reason is None else reason.when(c, F.lit(name))
     typed = typed.withColumn("reason", reason)
-    from pyspark.sql import Window
-
     same = Window.partitionBy("response_id", F.col("f.id_alimento"))
     typed = typed.withColumn(
         "reason",

@@ -116,8 +116,13 @@ def interpolate_weight(weights: DataFrame) -> DataFrame:
 
 
 def basal_energy(peso: Column, altura: Column, idade: Column) -> Column:
+    """Daily basal need in kcal; NULL without weight, height in cm or age.
+
+    A height of 1 or 2 was typed in whole metres, which says too little to convert.
+    """
+    height = F.when(~altura.isin(1, 2), altura)
     return (
-        WEIGHT_FACTOR * peso + HEIGHT_FACTOR * altura - AGE_FACTOR * idade + OFFSET
+        WEIGHT_FACTOR * peso + HEIGHT_FACTOR * height - AGE_FACTOR * idade + OFFSET
     ) * ACTIVITY_FACTOR
 
 

@@ -21,7 +21,12 @@ from caderno.operators import dimensions as D
 from caderno.operators import facts as FT
 from caderno.operators import health as H
 from caderno.operators import meals as M
+from caderno.operators import insights as I
 from caderno.operators import notes as N
+from caderno.operators import similar_names as SN
+from caderno.plans import catalog as CP
+from caderno.plans import monthly_facts as MF
+from caderno.plans import warehouse as W
 from caderno.sources import tables
 from caderno.sources.lake import Lake, default_root
 
@@ -198,13 +203,16 @@ def warehouse_run_job(
     food_catalog: DataFrame,
     unit_alternates: DataFrame,
     now: Column,
-    fail_on_tests: bool = False,
+    fail_on_tests: bool = True,
 ) -> DataFrame:
     """Dimension, dead-letter table, facts, silver attributes, tasks and calendar, in order.
 
     The stored dimension and dead-letter table are the lake's tables when they
     exist, else the given seeds. New rows are appended; stored rows are never
-    rewritten. The dimension is committed before the facts read it.
+    rewritten. The dimension is committed before the facts read it. Facts are stored by month.
+
+    The nine data tests of the dimension run last and are stored; the run fails if one of
+    them does, unless ``fail_on_tests`` is off.
     """
     items = lake.read("bronze", "notas_nutricao_enriquecida")
     stored_dim = lake.read("gold", "d_alimento") if lake.exists("gold", "d_alimento") else None
@@ -220,11 +228,11 @@ def warehouse_run_job(
 
     dim = lake.read("gold", "d_alimento")
     out = [("gold.d_alimento", dim.count()), ("silver.dlq_alimento", lake.count("silver", "dlq_alimento"))]
-    out.append(("gold.f_dieta_diaria", lake.commit(FT.diet_fact(items, dim), "gold", "f_dieta_diaria")))
-    fact = lake.read("gold", "f_dieta_diaria")
+    out.append(("gold.f_dieta_diaria", MF.store_fact(lake, MF.DIET, FT.diet_fact(items, dim))))
+    fact = MF.read_fact(lake, MF.DIET)
     health = lake.read("bronze", "notas_atributos_enriquecido")
     daily = FT.daily_measures(fact, FT.subject_activity_ids(profiles, dim, health))
-    out.append(("gold.f_saude", lake.commit(FT.health_fact(health, daily), "gold", "f_saude")))
+    out.append(("gold.f_saude", MF.store_fact(lake, MF.HEALTH, FT.health_fact(health, daily))))
     attrs = bronze_table(lake, "notas_atributos")
     out.append(("silver.notas_atributos", lake.commit(H.silver_attributes(attrs), "silver", "notas_atributos")))
     out += publish_tasks_job(lake)
@@ -244,12 +252,27 @@ def notes_to_warehouse_job(
     food_catalog: DataFrame,
     unit_alternates: DataFrame,
     now: Column,
+    fail_on_tests: bool = True,
 ) -> DataFrame:
     """Uploads through bronze, enrichment and warehouse; returns the health fact."""
     ingest_notes_job(spark, note_files, lake)
     enrich_notes_job(spark, lake, profiles)
-    warehouse_run_job(spark, lake, profiles, food_catalog, unit_alternates, now)
-    return lake.read("gold", "f_saude")
+    warehouse_run_job(spark, lake, profiles, food_catalog, unit_alternates, now, fail_on_tests)
+    return MF.read_fact(lake, MF.HEALTH)
+
+
+def diet_dashboard_job(lake: Lake) -> DataFrame:
+    """The monthly diet page from the stored facts and labels, written as its own table."""
+    composition = I.body_composition(bronze_table(lake, "notas_atributos"), lake.read("bronze", "notas_atributos_enriquecido"))
+    lake.commit(I.diet_dashboard(MF.read_fact(lake, MF.HEALTH), composition), "gold", "painel_dieta")
+    return lake.read("gold", "painel_dieta")
+
+
+def apply_estimates_job(lake: Lake, replies: DataFrame) -> DataFrame:
+    """Fill pending and model-enriched foods of the stored dimension from raw replies."""
+    estimates = C.latest_estimates(C.parse_responses(replies)[0])
+    lake.commit(C.apply_estimates(lake.read("gold", "d_alimento"), estimates), "gold", "d_alimento")
+    return lake.read("gold", "d_alimento")
 
 
 class DuplicateSourceKeys(ValueError):
@@ -301,7 +324,8 @@ def food_enrichment_cycle_job(
 
 
 # Query forms: each runs over the tables in ``root`` with a lake in the
-# session's warehouse folder, one lake per input folder.
+# session's warehouse folder, one lake per input folder. A stored catalog may hold
+# legacy rows that fail data tests, so failures are only reported here.
 
 LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
@@ -343,6 +367,7 @@ def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
         tables.food_catalog(spark, root),
         tables.unit_alternates(spark, root),
         F.lit(LOAD_TIME),
+        fail_on_tests=False,
     )
 
 
@@ -356,6 +381,7 @@ def notes_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
         tables.food_catalog(spark, root),
         tables.unit_alternates(spark, root),
         F.lit(LOAD_TIME),
+        fail_on_tests=False,
     )
 
 
@@ -376,3 +402,26 @@ def merge_reviews_into_catalog(spark: SparkSession, root: str) -> DataFrame:
     lake.commit(D.conform_dimension(tables.food_catalog(spark, root)), "gold", "d_alimento")
     upsert_table(lake, "gold", "d_alimento", C.latest_review_rows(tables.food_reviews(spark, root)), ["id_alimento"])
     return lake.read("gold", "d_alimento")
+
+
+def diet_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly diet page per subject, read from the warehouse after its daily run."""
+    notes_to_warehouse(spark, root)
+    return diet_dashboard_job(lake_for(spark, root))
+
+
+def retrieval_estimate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for estimates of all pending foods with similar reviewed foods, stored before any is sent."""
+    lake, reviewed = lake_for(spark, root, "retrieval"), tables.reviewed_foods(spark, root)
+    lake.commit(W.load_food_dimension(spark, root), "gold", "d_alimento")
+    dimension = lake.read("gold", "d_alimento")
+    requests = C.build_example_requests(dimension, SN.similar_reviewed_foods(dimension, reviewed), reviewed)
+    lake.commit(requests, "control", "estimate_requests")
+    return lake.read("control", "estimate_requests")
+
+
+def call_nutrient_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Answer batch requests for pending foods by the in-cluster estimator; returns its raw replies as stored."""
+    lake = lake_for(spark, root, "provider")
+    lake.commit(CP.call_nutrient_provider(spark, root), "control", "raw_replies")
+    return lake.read("control", "raw_replies")

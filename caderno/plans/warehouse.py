@@ -12,12 +12,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caderno.operators import catalog as C
 from caderno.operators import dimensions as D
 from caderno.operators import facts as FT
 from caderno.operators import health as H
+from caderno.operators import insights as I
 from caderno.operators import meals as M
 from caderno.operators import notes as N
 from caderno.operators import reports as R
+from caderno.operators import similar_names as SN
 from caderno.plans import bronze as B
 from caderno.sources import tables
 
@@ -100,14 +103,45 @@ def daily_activity_hours(spark: SparkSession, root: str) -> DataFrame:
     return FT.daily_activity_hours(fact, _activity_ids(spark, root, dim, fact))
 
 
-def build_health_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Health fact per subject and day: weight, basal need, intake, exercise, surplus, protein target."""
+def _health(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Labels, enriched health and the health fact over one shared parse."""
     parsed = B.shared_parse(spark, root)
     items, dim = _items_and_dimension(spark, root, parsed)
     fact = FT.diet_fact(items, dim)
-    health = H.enrich_health(N.extract_attributes(parsed), tables.profiles(spark, root))
+    labels = N.extract_attributes(parsed)
+    health = H.enrich_health(labels, tables.profiles(spark, root))
     daily = FT.daily_measures(fact, _activity_ids(spark, root, dim, health))
-    return FT.health_fact(health, daily)
+    return labels, health, FT.health_fact(health, daily)
+
+
+def build_health_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Health fact per subject and day: weight, basal need, intake, exercise, surplus, protein target."""
+    return _health(spark, root)[2]
+
+
+def body_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Fat and lean mass on days with a recorded body fat."""
+    labels = N.extract_attributes(B.shared_parse(spark, root))
+    return I.body_composition(labels, H.enrich_health(labels, tables.profiles(spark, root)))
+
+
+def satisfaction_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of satisfaction with sleep, exercise, calories and protein per subject."""
+    _, health, fact = _health(spark, root)
+    return I.satisfaction_drivers(health, fact)
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Model-estimated foods by the calories that rest on them."""
+    items, dim = _items_and_dimension(spark, root)
+    valid, _ = C.parse_responses(tables.provider_responses(spark, root))
+    dim = C.apply_estimates(dim, C.latest_estimates(valid))
+    return I.review_queue(dim, FT.diet_fact(items, dim))
+
+
+def similar_reviewed_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three reviewed foods with the most similar names for each pending food."""
+    return SN.similar_reviewed_foods(load_food_dimension(spark, root), tables.reviewed_foods(spark, root))
 
 
 def daily_macros(spark: SparkSession, root: str) -> DataFrame:

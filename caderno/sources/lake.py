@@ -9,7 +9,8 @@ through these pointers, so jobs and streams go on after a restart without a
 shared catalog service. Because the new version never
 overwrites the directory being read, a job may read a table and replace it in
 the same plan (the upsert and incremental patterns need exactly that).
-Appends add files to the current version.
+Appends write to a folder of their own first and then move the finished files into the
+current version, so that several jobs can append at once.
 """
 
 from __future__ import annotations
@@ -88,17 +89,20 @@ class Lake:
 
     def _write_pointer(self, layer: str, table: str, pointer: dict) -> None:
         """Make ``pointer`` the newest; the rename shows it to readers whole or not at all."""
-        files, folder, names = self._pointers(layer, table)
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        number = f"{int(names[-1]) + 1 if names else 1:012d}"
+        files, folder, _ = self._pointers(layer, table)
         draft = hadoop.Path(folder, f"draft-{uuid.uuid4().hex}")
         stream = files.create(draft)
         try:
             stream.write(bytearray(json.dumps(pointer).encode()))
         finally:
             stream.close()
-        if not files.rename(draft, hadoop.Path(folder, number)):
-            raise RuntimeError(f"another job has just replaced {layer}.{table}")
+        while True:
+            names = self._pointers(layer, table)[2]
+            number = f"{int(names[-1]) + 1 if names else 1:012d}"
+            # Another job may have taken the number; the later of two snapshots is the current one.
+            if not files.exists(hadoop.Path(folder, number)) and files.rename(draft, hadoop.Path(folder, number)):
+                break
         self._known[layer, table] = number
 
     def _new_location(self, layer: str, table: str) -> str:
@@ -137,11 +141,10 @@ class Lake:
     def _register(self, layer: str, table: str, pointer: dict) -> None:
         """Point the session's catalog at a stored version."""
         full, location, partition_by = self.name(layer, table), pointer["location"], pointer["partition_by"]
-        if self.spark.catalog.tableExists(full):
-            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-        else:
-            partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {full} ({pointer['columns']}) USING parquet{partitioned} LOCATION '{location}'")
+        # Another job of this session may create the table at the same time.
+        partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({pointer['columns']}) USING parquet{partitioned} LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
         if partition_by:
             # Partition folders are tracked by the catalog: register what the write created.
             self.spark.catalog.recoverPartitions(full)
@@ -156,20 +159,56 @@ class Lake:
     def append(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> None:
         """Add rows to the table (creating it on first use); stored rows are not rewritten.
 
-        Rows are written into the current snapshot folder by column name; the
-        job's commit makes them visible together.
+        Other jobs may append at the same time. Readers see each file whole or not at all.
         """
         if not self.exists(layer, table):
-            self.commit(df, layer, table, partition_by=partition_by)
-            return
+            # Jobs that create the table together name the same folder, so that none loses rows.
+            self._point(layer, table, f"{self.root}/{layer}/{table}/v=first", df, partition_by)
         columns = self.read(layer, table).columns
-        writer = df.select(*columns).write.mode("append")
+        incoming = f"{self.root}/{layer}/{table}/_incoming/{uuid.uuid4().hex}"
+        writer = df.select(*columns).write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.location(layer, table))
+        writer.parquet(incoming)
+        self._move_files(incoming, self.location(layer, table))
+        self._refresh(layer, table, partition_by)
+
+    def _move_files(self, source: str, target: str) -> None:
+        """Move the data files of a finished write, in their partition folders, and drop the folder it made."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        files = hadoop.Path(source).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folder = files.makeQualified(hadoop.Path(source))
+        found = files.listFiles(folder, True)
+        while found.hasNext():
+            path = found.next().getPath()
+            if path.getName().startswith("_"):
+                continue
+            moved = hadoop.Path(f"{target}/{folder.toUri().relativize(path.toUri()).getPath()}")
+            files.mkdirs(moved.getParent())
+            if not files.rename(path, moved):
+                raise RuntimeError(f"could not move {path} to {moved}")
+        files.delete(folder, True)
+
+    def _refresh(self, layer: str, table: str, partition_by: str | None) -> None:
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name(layer, table))
         self.spark.catalog.refreshTable(self.name(layer, table))
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str, values: list) -> None:
+        """Put ``df`` in place of the partitions ``values``; the files of all others stay as they are.
+
+        ``df`` may read the table itself and holds rows of these partitions alone. Partitions
+        without rows in it end up empty.
+        """
+        full, columns = self.name(layer, table), self.read(layer, table).columns
+        filled = {r[0] for r in df.select(partition_by).distinct().collect()}
+        writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition_by).parquet(self.location(layer, table))
+        nothing = self.spark.createDataFrame([], df.select(*columns).drop(partition_by).schema)
+        for value in set(values) - filled:
+            chosen = "null" if value is None else f"'{value}'"
+            self.spark.sql(f"INSERT OVERWRITE {full} PARTITION ({partition_by} = {chosen}) SELECT * FROM {{nothing}}", nothing=nothing)
+        self._refresh(layer, table, partition_by)
+
     def count(self, layer: str, table: str) -> int:
         return self.read(layer, table).count() if self.exists(layer, table) else 0

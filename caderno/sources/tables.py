@@ -35,6 +35,12 @@ UNIT_DLQ = (
     "quantidade BIGINT, motivo STRING, created_at TIMESTAMP"
 )
 
+REVIEWED_FOODS = (
+    "label_id BIGINT, nome_alimento STRING, unidade_de_medida STRING, quantidade_referencia BIGINT, "
+    "categoria_alimento STRING, proteina BIGINT, gordura BIGINT, carboidrato BIGINT, caloria BIGINT, "
+    "revisor STRING, reviewed_at TIMESTAMP"
+)
+
 SCHEMAS = {
     "note_files": NOTE_FILES,
     "profiles": PROFILES,
@@ -42,6 +48,7 @@ SCHEMAS = {
     "food_reviews": FOOD_REVIEWS,
     "provider_responses": PROVIDER_RESPONSES,
     "unit_alternates": UNIT_DLQ,
+    "reviewed_foods": REVIEWED_FOODS,
 }
 
 
@@ -76,3 +83,7 @@ def provider_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_alternates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "unit_alternates")
+
+
+def reviewed_foods(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "reviewed_foods")

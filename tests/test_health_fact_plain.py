@@ -108,7 +108,7 @@ def plain_health_fact(items, attrs, catalog, profiles):
                     (d0, v0), (d1, v1) = before[-1], after[0]
                     w = v0 + (v1 - v0) * (d - d0).days / (d1 - d0).days
             birth = None if p is None or pd.isna(p.birth_year) else int(p.birth_year)
-            height = None if p is None or pd.isna(p.altura) else int(p.altura)
+            height = None if p is None or pd.isna(p.altura) or p.altura in (1, 2) else int(p.altura)
             age = None if birth is None else d.year - birth
             basal = None if None in (w, height, age) else (10 * w + 6.25 * height - 5 * age + 5) * 1.2
             dk = int(d.strftime("%Y%m%d"))
