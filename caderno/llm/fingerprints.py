@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caderno.llm.shingles import shingle_hashes, words
 
@@ -63,11 +64,17 @@ def with_next(docs: DataFrame, id: str, columns: list[str]) -> DataFrame:
     visits the range before it. Rows without an id come first; equal ids follow each other.
     """
     spark = docs.sparkSession
-    key = F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63)))
+    number = F.col(id)
+    if not isinstance(docs.schema[id].dataType, T.NumericType):
+        # The first bytes of other ids, as a number of the same order.
+        number = F.conv(F.rpad(F.hex(F.substring(number.cast("string").cast("binary"), 1, 7)), 14, "0"), 16, 10)
+    key = F.coalesce(number.cast("long"), F.lit(-(1 << 63)))
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
-    row = docs.agg(F.min(key), F.percentile_approx(key, [0.0, *shares], 100 * ranges)).first()
-    firsts = sorted({row[0], *(row[1] or [])}) if row[0] is not None else [0]
+    cuts = docs.agg(F.percentile_approx(key, shares or [0.5], 100 * ranges)).first()[0] or []
+    # Large ids are rounded in these, so each range starts at the smallest id that it really has.
+    below = F.size(F.filter(F.array(*(F.lit(x) for x in cuts)).cast("array<long>"), lambda c: c <= key))
+    firsts = sorted(r[1] for r in docs.groupBy(below).agg(F.min(key)).collect()) or [0]
     starts = F.array(*(F.lit(x).cast("long") for x in firsts))
     at = F.size(F.filter(starts, lambda s: s <= key)) - 1
     here = F.struct(at.alias("range"), F.lit(False).alias("visits"))

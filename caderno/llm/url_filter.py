@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ class Bloom:
         return [F.pmod(F.xxhash64(key, F.lit(self.level * PROBES + i)), F.lit(n)) for i in range(PROBES)]
 
     def has(self, key: Column) -> Column:
-        words, found = F.array(*map(F.lit, self.words)), F.lit(True)
+        words, found = F.lit(np.array(self.words, np.int64)), F.lit(True)
         for p in self.positions(key):
             word = F.get(words, F.shiftright(p, 6).cast("int"))
             found &= F.getbit(word, F.pmod(p, F.lit(64))) == 1
@@ -94,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     lists = {}
     for verdict in ("allow", "block"):
         own = listed.filter(F.col("verdict") == verdict).select("key")
-        lists[verdict] = cascade(own, universe.join(F.broadcast(own), "key", "left_anti"), scratch, verdict)
+        lists[verdict] = cascade(own, universe.join(own, "key", "left_anti"), scratch, verdict)
     found = F.array_max(
         F.transform(
             F.filter(keys, lambda k: member(lists["allow"], k) | member(lists["block"], k)),

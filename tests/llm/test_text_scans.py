@@ -114,6 +114,19 @@ def test_fingerprints_follow_the_next_document(spark):
     assert got[21].fingerprint == got[24].fingerprint and got[21].near_next == 1
 
 
+def test_text_ids_are_followed_in_order(spark):
+    ids = ["b", "ab", "abcdefgh1", "abcdefgh2", "é", "", "a", "abc", "Z"]
+    docs = spark.createDataFrame([(i, f"{i} text") for i in ids], "doc_id string, text string")
+    got = {r.doc_id: r.edited for r in compare_with_edits(docs).collect()}
+    ordered = sorted(ids)
+    for i, after in zip(ordered, ordered[1:] + ordered[:1]):
+        text, half = f"{i} text", len(f"{i} text") // 2
+        assert got[i] == text[: len(text) - half] + f"{after} text"[:half]
+    large = spark.range(40).selectExpr("(1L << 62) + id as doc_id", "cast(id % 10 as string) || ' ' as text")
+    edited = {r.doc_id - (1 << 62): r.edited for r in compare_with_edits(large).collect()}
+    assert edited == {i: f"{i % 10}{(i + 1) % 10}" for i in range(40)}
+
+
 def test_classifiers_learn_marked_words(spark):
     rng = random.Random(8)
     rows = []
