@@ -425,3 +425,10 @@ def call_nutrient_provider(spark: SparkSession, root: str) -> DataFrame:
     lake = lake_for(spark, root, "provider")
     lake.commit(CP.call_nutrient_provider(spark, root), "control", "raw_replies")
     return lake.read("control", "raw_replies")
+
+
+def load_expert_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the stored dimension's pending foods from expert labels; the table is replaced in one step."""
+    lake = lake_for(spark, root, "labels")
+    lake.commit(W.load_expert_labels(spark, root), "gold", "d_alimento")
+    return lake.read("gold", "d_alimento")

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from caderno.operators import catalog as C
 from caderno.operators import dimensions as D
+from caderno.operators import expert_labels as EL
 from caderno.operators import facts as FT
 from caderno.operators import health as H
 from caderno.operators import insights as I
 from caderno.operators import meals as M
 from caderno.operators import notes as N
+from caderno.operators import progress as P
 from caderno.operators import reports as R
 from caderno.operators import similar_names as SN
+from caderno.operators import spelling as SP
 from caderno.plans import bronze as B
 from caderno.sources import tables
 
@@ -144,6 +147,31 @@ def similar_reviewed_foods(spark: SparkSession, root: str) -> DataFrame:
     return SN.similar_reviewed_foods(load_food_dimension(spark, root), tables.reviewed_foods(spark, root))
 
 
+def load_expert_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The food dimension with pending foods filled from settled expert labels."""
+    return EL.apply_expert_labels(load_food_dimension(spark, root), tables.reviewed_foods(spark, root))
+
+
+def correct_food_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """Misspelled food names of meals and labels with the usual spelling of each."""
+    B.ensure_checkpoint_dir(spark, f"{B.default_root(spark)}/_checkpoints")
+    eaten, labelled = B.enrich_meals(spark, root).select("alimento"), tables.reviewed_foods(spark, root).select("nome_alimento")
+    return SP.correct_spelling(SP.name_counts(eaten, labelled).checkpoint())
+
+
+def diet_phases(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of losing and gaining weight, within or beyond the goal."""
+    labels, health, fact = _health(spark, root)
+    return P.diet_phases(R.weekly_health_summary(fact, FT.calendar_dimension(spark)), I.body_composition(labels, health))
+
+
+def meal_plan_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Goals written in the notes against what was done of them, per subject and month."""
+    parsed = B.shared_parse(spark, root)
+    _, dim = _items_and_dimension(spark, root, parsed)
+    return P.meal_plan_adherence(N.extract_meals(parsed), dim)
+
+
 def daily_macros(spark: SparkSession, root: str) -> DataFrame:
     """Net nutrient totals per subject and calendar day, newest first."""
     return R.daily_macros(build_diet_fact(spark, root), FT.calendar_dimension(spark))
