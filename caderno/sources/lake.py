@@ -163,7 +163,10 @@ class Lake:
         """
         if not self.exists(layer, table):
             # Jobs that create the table together name the same folder, so that none loses rows.
-            self._point(layer, table, f"{self.root}/{layer}/{table}/v=first", df, partition_by)
+            files = self._pointers(layer, table)[0]
+            first = f"{self.root}/{layer}/{table}/v=first"
+            files.mkdirs(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(first))
+            self._point(layer, table, first, df, partition_by)
         columns = self.read(layer, table).columns
         incoming = f"{self.root}/{layer}/{table}/_incoming/{uuid.uuid4().hex}"
         writer = df.select(*columns).write
