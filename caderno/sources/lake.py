@@ -204,11 +204,12 @@ class Lake:
         without rows in it end up empty.
         """
         full, columns = self.name(layer, table), self.read(layer, table).columns
+        stored = {r[0] for r in self.read(layer, table).select(partition_by).distinct().collect()}
         filled = {r[0] for r in df.select(partition_by).distinct().collect()}
         writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_by).parquet(self.location(layer, table))
         nothing = self.spark.createDataFrame([], df.select(*columns).drop(partition_by).schema)
-        for value in set(values) - filled:
+        for value in stored.intersection(values) - filled:
             chosen = "null" if value is None else f"'{value}'"
             self.spark.sql(f"INSERT OVERWRITE {full} PARTITION ({partition_by} = {chosen}) SELECT * FROM {{nothing}}", nothing=nothing)
         self._refresh(layer, table, partition_by)

@@ -93,11 +93,16 @@ def test_stream_matches_batch(spark, scratch_dir):
     items = M.enrich_meals(N.extract_meals(N.parse_notes(N.current_notes(up))))
     streamed_items = streams.current_rows(lake, streams.ITEMS).drop("uploaded_at")
     assert items.exceptAll(streamed_items).count() == 0 and streamed_items.exceptAll(items).count() == 0
-    # Compacting a log keeps exactly the current rows.
-    before = sorted((tuple(r) for r in streams.current_rows(lake, "notas_nutricao").collect()), key=repr)
-    streams.compact(lake, "notas_nutricao")
-    after = sorted((tuple(r) for r in streams.current_rows(lake, "notas_nutricao").collect()), key=repr)
-    assert before == after
+    # A batch that runs again changes nothing, though its uploads are stored twice.
+    streams.apply_uploads(up, lake)
+    for t in jobs.BRONZE_TABLES:
+        assert sorted((tuple(r) for r in streams.current_rows(lake, t).collect()), key=repr) == table_rows(clean, t), t
+    # An edit that leaves a month without tasks empties it.
+    edit = (9, 1, "2026-07-{:02d}.md", "## Reflexão\nNada.\n", T0 + dt.timedelta(days=9))
+    edits = [(edit[0], 1, edit[2].format(day), *edit[3:]) for day in (6, 7, 8, 10)]
+    streams.apply_uploads(spark.createDataFrame(edits, NOTE_SCHEMA), lake)
+    assert streams.current_rows(lake, "notas_tarefas").filter("subject_id = 1").count() == 0
+    assert streams.current_rows(lake, "notas_introspeccao").filter("subject_id = 1").count() == 4
 
 
 def test_enrichment_cycle_job_is_idempotent_and_matches_operators(spark, scratch_dir, data_dir):
@@ -145,8 +150,8 @@ def test_stream_restart_resumes_from_checkpoint(spark, scratch_dir):
     clean = fresh_lake(spark, scratch_dir)
     batch = {r.table_name: r.row_count for r in jobs.ingest_notes_job(spark, up, clean).collect()}
     assert counts == batch
-    versions = lake.read("control", streams.VERSIONS)
-    assert versions.select("upload_id").distinct().count() == versions.count()
+    # The second run read only the files that came after the first.
+    assert lake.count("bronze", streams.UPLOADS) == len(rows)
 
 
 def test_ingest_tables_equal_the_extraction_queries(spark, scratch_dir):
