@@ -16,6 +16,7 @@ from caderno.operators import catalog as C
 from caderno.operators import dimensions as D
 from caderno.operators import expert_labels as EL
 from caderno.operators import facts as FT
+from caderno.operators import habits as HB
 from caderno.operators import health as H
 from caderno.operators import insights as I
 from caderno.operators import meals as M
@@ -26,6 +27,7 @@ from caderno.operators import similar_names as SN
 from caderno.operators import spelling as SP
 from caderno.plans import bronze as B
 from caderno.sources import tables
+from caderno.sources.lake import default_root, ensure_checkpoint_dir
 
 # Load time stamped on dead-letter rows by the query form of the load; jobs pass their own.
 DEFAULT_LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -134,6 +136,15 @@ def satisfaction_drivers(spark: SparkSession, root: str) -> DataFrame:
     return I.satisfaction_drivers(health, fact)
 
 
+def habit_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks, foods, exercise, mood and satisfaction that often fall on the same day."""
+    parsed = B.parsed_notes(spark, root)
+    health = H.enrich_health(N.extract_attributes(parsed), tables.profiles(spark, root))
+    days = HB.daily_habits(N.extract_tasks(parsed), M.enrich_meals(N.extract_meals(parsed)), health)
+    ensure_checkpoint_dir(spark, f"{default_root(spark)}/_checkpoints")
+    return HB.habit_patterns(days.checkpoint())
+
+
 def review_queue(spark: SparkSession, root: str) -> DataFrame:
     """Model-estimated foods by the calories that rest on them."""
     items, dim = _items_and_dimension(spark, root)
