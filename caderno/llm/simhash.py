@@ -1,7 +1,9 @@
 """Groups of near-duplicate texts by SimHash fingerprints, compared around anchor points.
 
 Fingerprints that differ in at most ``max_bits`` bits differ in at most one bit of some
-part, when the 64 bits are cut in ``max_bits // 2 + 1`` parts. The anchors of a part are
+part, when the 64 bits are cut in ``max_bits // 2 + 1`` parts. The same holds for some pair
+of parts when they are cut in ``max_bits + 1``. Pairs are more, but longer, so that fewer
+fingerprints share an anchor: they serve where fingerprints are very many. The anchors of a part are
 the codewords of a perfect Hamming code on its first 15 bits, with any other bits: every
 value lies within one bit (the covering radius) of an anchor. A fingerprint is filed at
 its own anchor and looks for partners at all anchors within the covering radius plus one
@@ -11,7 +13,7 @@ bit, so no partner is missed and most fingerprints are never compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,11 @@ from caderno.llm.scratch import Scratch
 LETTERS = LOWER.tobytes()
 CODE_BITS = 15
 PAIRS_AT_ONCE = 1 << 20
+MANY = 1 << 26
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4, max_bits: int = 4
+    docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4, max_bits: int = 4, many: int = MANY
 ) -> DataFrame:
     """Fingerprint and group of every row of ``docs``: columns ``id``, ``fingerprint``, ``component_id``.
 
@@ -37,6 +40,9 @@ def near_duplicate_groups(
     bits; ``component_id`` is the smallest id that links reach. Texts without words, null
     and empty ones among them, have fingerprint zero. Rows with a null id take part, but
     give no group its name.
+
+    From ``many`` different fingerprints on, anchors lie on pairs of parts. This changes the
+    work, not the groups.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must be between 0 and 7")
@@ -47,7 +53,8 @@ def near_duplicate_groups(
     prints = scratch.save(prints, "prints")
     # Equal fingerprints are one node, however many texts share them.
     nodes = scratch.save(prints.groupBy("print").agg(F.min("id").alias("first")), "nodes")
-    filed = nodes.select("print").mapInArrow(file_at_anchors(max_bits), "anchor long, looks boolean, print long")
+    in_pairs = nodes.count() >= many
+    filed = nodes.select("print").mapInArrow(file_at_anchors(max_bits, in_pairs), "anchor long, looks boolean, print long")
     links = filed.repartition("anchor").sortWithinPartitions("anchor", "looks").mapInArrow(
         linker(max_bits), "a long, b long"
     )
@@ -96,19 +103,30 @@ def nearest_codewords(values: np.ndarray) -> np.ndarray:
     return np.where(wrong > 0, values ^ (1 << np.maximum(wrong - 1, 0)), values)
 
 
-def file_at_anchors(max_bits: int):
+def parts(max_bits: int, in_pairs: bool) -> list[tuple[tuple[int, int], ...]]:
+    """Parts of a fingerprint, each as one or two stretches of bits, of which near fingerprints share one but for a bit."""
+    # An odd number of bits would need so many cuts that a pair is no longer than a single part.
+    together = 2 if in_pairs and max_bits and max_bits % 2 == 0 else 1
+    cuts = together * max_bits // 2 + 1
+    edges = [64 * i // cuts for i in range(cuts + 1)]
+    return list(combinations(zip(edges, edges[1:], strict=False), together))
+
+
+def file_at_anchors(max_bits: int, in_pairs: bool = False):
     """Arrow function: a fingerprint's own anchor in each part, and the anchors where it looks for partners."""
-    parts = max_bits // 2 + 1
-    edges = [64 * i // parts for i in range(parts + 1)]
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = nearest_codewords(np.arange(1 << CODE_BITS, dtype=np.int64))
         for batch in batches:
             prints = batch.column("print").to_numpy(zero_copy_only=False)
-            for part, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
+            for part, chosen in enumerate(parts(max_bits, in_pairs)):
                 # Codes beyond 40 bits of a single part would leave no room for its number.
-                width = min(high - low, 40)
-                value = ((prints.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64)
+                value, width = np.zeros(len(prints), np.int64), 0
+                for low, high in chosen:
+                    taken = min(high - low, 40 - width)
+                    bits = (prints.view(np.uint64) >> np.uint64(low)) & np.uint64((1 << taken) - 1)
+                    value |= bits.astype(np.int64) << width
+                    width += taken
                 code, rest = value & ((1 << CODE_BITS) - 1), value >> CODE_BITS << CODE_BITS
                 own = nearest[code] | rest
                 near = [own]
@@ -117,7 +135,7 @@ def file_at_anchors(max_bits: int):
                     near += [own ^ (1 << bit) for bit in range(CODE_BITS, width)]
                 near = np.sort(np.stack(near, axis=1), axis=1)
                 row, column = np.nonzero(np.diff(near, axis=1, prepend=-1))
-                anchors = np.concatenate((own, near[row, column])) * 8 + part
+                anchors = np.concatenate((own, near[row, column])) * 32 + part
                 looks = np.repeat([False, True], [len(own), len(row)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors), pa.array(looks), pa.array(np.concatenate((prints, prints[row])))],
