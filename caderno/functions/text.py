@@ -24,17 +24,23 @@ except ImportError:
 # Unicode white space as Python's str.strip/str.isspace sees it: the Unicode
 # White_Space property plus the four ASCII separators U+001C..U+001F.
 WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-NOT_WS = r"[^\p{IsWhite_Space}\x{1C}-\x{1F}]"
+# The same characters one by one, the usual ones first. Trimming by a list is several times faster
+# than by a pattern, and takes no longer for long runs of white space inside a text.
+WS_CHARS = " \n\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (like Python ``str.strip``)."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def has_non_ws(col: Column) -> Column:
     """True when the text holds at least one character that is not white space."""
-    return col.rlike(NOT_WS)
+    return F.ltrim(col, F.lit(WS_CHARS)) != ""
+
+
+# Grave, acute, circumflex, tilde and cedilla: all that most accented notes hold.
+_USUAL_MARKS = "\u0300\u0301\u0302\u0303\u0327"
 
 
 def fold_one(text: str | None) -> str | None:
@@ -45,6 +51,10 @@ def fold_one(text: str | None) -> str | None:
     if text.isascii():
         return text
     decomposed = unicodedata.normalize("NFKD", text)
+    for mark in _USUAL_MARKS:
+        decomposed = decomposed.replace(mark, "")
+    if decomposed.isascii():
+        return decomposed
     if _MARKS is not None:
         return _MARKS.sub("", decomposed)
     return "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
