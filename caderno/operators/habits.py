@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +34,46 @@ def daily_habits(tasks: DataFrame, items: DataFrame, health: DataFrame) -> DataF
     return known.groupBy("subject_id", "data").agg(F.collect_set("habito").alias(HABITS))
 
 
+def _one_more(sets: DataFrame) -> DataFrame:
+    """Each set with each one of the habits that may still follow it on its day."""
+    longer = sets.select(HABITS, "resto", F.posexplode("resto").alias("i", "habito"))
+    return longer.select(
+        F.concat(HABITS, F.array("habito")).alias(HABITS),
+        F.slice("resto", F.col("i") + 2, F.size("resto")).alias("resto"),
+    )
+
+
 def habit_patterns(days: DataFrame, min_pct: float = 1.0) -> DataFrame:
     """Sets of two or more habits found together on at least ``min_pct`` percent of the days.
 
     ``days`` holds a set of texts per row in ``habitos`` and is read several times. ``lift``
     tells how much more often the set occurs than if its habits were independent. No days
     give no rows.
+
+    Sets are counted by size, and only the frequent ones of a size are made longer. So memory
+    depends on the number of different sets, not on that of the days. Needs a checkpoint folder.
     """
     total = days.count()
-    # A little less than asked for, as the product with the day count may round up; the filter is exact.
-    model = FPGrowth(itemsCol=HABITS, minSupport=max(min_pct / 100 * (1 - 1e-9), 0.0)).fit(days)
-    found = model.freqItemsets.filter((F.size("items") > 1) & (F.lit(100) * F.col("freq") >= F.lit(min_pct) * total))
-    found = found.select(F.array_sort("items").alias(HABITS), F.col("freq").alias("dias"))
-    # Counted from the days, as reading the sets twice would mine them twice.
-    single = days.select(F.explode(HABITS).alias("habito")).groupBy("habito").agg((F.count(F.lit(1)) / total).alias("parte"))
+    often = F.lit(100) * F.col("dias") >= F.lit(min_pct) * total
+    count = F.count(F.lit(1)).alias("dias")
+    single = days.select(F.explode(HABITS).alias("habito")).groupBy("habito").agg(count).filter(often).checkpoint()
+    # Few habits can be on one percent of the days each, so their list is short.
+    usual = single.agg(F.array_sort(F.collect_list("habito")).alias("usuais"))
+    # From here on a habit is its place in that list, which is quicker to copy and compare.
+    places = F.transform(F.array_intersect("usuais", HABITS), lambda h: F.array_position("usuais", h).cast("int"))
+    of_day = days.crossJoin(F.broadcast(usual)).select(places.alias("resto")).filter(F.size("resto") > 1).checkpoint()
+    sets = _one_more(_one_more(of_day.withColumn(HABITS, F.array().cast("array<int>"))))
+    found = larger = sets.groupBy(HABITS).agg(count).filter(often).checkpoint()
+    while not larger.isEmpty():
+        sets = _one_more(sets.join(F.broadcast(larger.select(HABITS)), HABITS, "left_semi"))
+        larger = sets.groupBy(HABITS).agg(count).filter(often).checkpoint()
+        found = found.unionByName(larger)
+    names = F.transform(HABITS, lambda i: F.element_at("usuais", i))
+    found = found.crossJoin(F.broadcast(usual)).select(names.alias(HABITS), "dias")
     support = F.col("dias") / total
     return (
         found.select(HABITS, "dias", F.explode(HABITS).alias("habito"))
-        .join(single, "habito")
+        .join(single.select("habito", support.alias("parte")), "habito")
         .groupBy(HABITS, "dias")
         .agg(F.product("parte").alias("chance"))
         .select(HABITS, "dias", support.alias("suporte"), (support / F.col("chance")).alias("lift"))

@@ -22,10 +22,10 @@ def parsed_notes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed notes for meals and labels, written once to the checkpoint folder.
+    """Parsed notes for tasks, meals and labels, written once to the checkpoint folder.
 
-    For plans with several branches over meals and labels (the extraction of
-    tasks and reflections needs :func:`parsed_notes`).
+    For plans with several branches over them (the extraction of reflections
+    needs :func:`parsed_notes`).
 
     Without it each branch (items for the dimension, items for the fact,
     attributes for health) would scan, fold and parse the notes again. The
@@ -34,7 +34,7 @@ def shared_parse(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark, f"{default_root(spark)}/_checkpoints")
     parsed = parsed_notes(spark, root)
-    # Keep what meals and labels need: the checklist and the free (label) sections.
+    # Keep what tasks, meals and labels need: the checklist and the free (label) sections.
     # Task, meal and reflection sections are dropped, so long reflections are never written.
     labels_only = F.filter(
         "sections", lambda s: ~s["title"].isin(N.TASKS, N.MEALS, N.REFLECTION)
