@@ -76,8 +76,10 @@ def load_unit_dlq(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _items_and_dimension(spark: SparkSession, root: str, parsed: DataFrame | None = None):
-    parsed = B.shared_parse(spark, root) if parsed is None else parsed
-    items = M.enrich_meals(N.extract_meals(parsed))
+    """Meal items, written once to the checkpoint folder as most plans read them several times, and the dimension."""
+    parsed = B.parsed_notes(spark, root) if parsed is None else parsed
+    ensure_checkpoint_dir(spark, f"{default_root(spark)}/_checkpoints")
+    items = M.enrich_meals(N.extract_meals(parsed)).checkpoint()
     return items, D.load_food_dimension(items, tables.food_catalog(spark, root))
 
 
