@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from caderno.functions.text import fold_one
+from caderno.operators import similar_names
 from caderno.operators.catalog import build_example_requests
 from caderno.operators.similar_names import similar_labels, similar_reviewed_foods
 from caderno.sources import tables
@@ -44,6 +45,18 @@ def test_equals_comparing_all_pairs(spark, data_dir):
     assert got == all_pairs(wanted, labels.items()) and len(got) > 400
 
 
+def test_names_are_dealt_to_tasks_and_never_joined_on_frequent_runs(spark, monkeypatch):
+    monkeypatch.setattr(similar_names, "BLOCK", 20)
+    monkeypatch.setattr(similar_names, "PART", 4)
+    labels = [(f"bolo de {chr(97 + i % 26) * (1 + i % 5)} com {i % 7}", 1000 - i) for i in range(130)]
+    wanted = ["bolo de", "bolo de aaa com 1", "com 3", "de bbbb com", "ab", "\U0001f34e bolo", "bolo \U0001f34e", "uva"] + [n for n, _ in labels[:9]]
+    found = similar_labels(
+        spark.createDataFrame([(n,) for n in [*wanted, None]], "nome string"), spark.createDataFrame(labels, "nome string, label_id long")
+    )
+    assert {(r.nome, r.posicao): (r.label_id, r.semelhanca) for r in found.collect()} == all_pairs(wanted, labels)
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+
 def labelled(spark):
     day = lambda d: f"2026-01-0{d} 00:00:00"
     rows = [
