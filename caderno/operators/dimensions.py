@@ -183,17 +183,18 @@ def daily_unit_counts(items: DataFrame) -> DataFrame:
 def replay_food_dimension(items: DataFrame) -> DataFrame:
     """The dimension daily loads build from an empty start: each food on its first day, with
     the leading unit among that day's items, frozen afterwards."""
-    daily = daily_unit_counts(items)
-    first = daily.groupBy("alimento").agg(F.min("dia").alias("primeiro_dia"))
-    that_day = daily.join(first, "alimento").filter(F.col("dia") == F.col("primeiro_dia"))
-    lead = canonical_unit(that_day.select("alimento", "unidade", F.col("n").alias("quantidade")))
-    return lead.join(first, "alimento").select(
+    # Reduced to one row per food in two aggregations, so that the items are read once and never joined.
+    best = F.min_by("unidade", _rank_key("unidade")).alias("unidade")
+    of_day = daily_unit_counts(items).withColumnRenamed("n", "quantidade").groupBy("alimento", "dia").agg(best)
+    lead = of_day.groupBy("alimento").agg(F.min_by(F.struct("unidade", "dia"), "dia").alias("first"))
+    unit = F.col("first.unidade")
+    return lead.select(
         food_key(F.col("alimento")).alias("id_alimento"),
         F.col("alimento").alias("nome_alimento"),
-        F.col("unidade").alias("unidade_de_medida"),
-        reference_quantity(F.col("unidade")).alias("quantidade_referencia"),
+        unit.alias("unidade_de_medida"),
+        reference_quantity(unit).alias("quantidade_referencia"),
         F.lit(PENDING).alias("status"),
-        "primeiro_dia",
+        F.col("first.dia").alias("primeiro_dia"),
     )
 
 

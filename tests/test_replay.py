@@ -62,3 +62,8 @@ def test_replay_unit_dlq_does_not_depend_on_batch_size(spark, items):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     assert got == want and len(want) > 0
+
+
+def test_the_dimension_replay_reads_items_once(spark, items):
+    plan = D.replay_food_dimension(items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("InMemoryRelation") == 1 and "Join" not in plan
