@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import uuid
 
 import pytest
@@ -134,6 +135,19 @@ def test_upsert_refuses_duplicate_source_keys(spark, scratch_dir):
     assert [tuple(r) for r in lake.read("gold", "t").collect()] == [(1, "a")]
 
 
+def test_a_batch_writes_its_tables_at_the_same_time(spark, scratch_dir, monkeypatch):
+    ensure_checkpoint_dir(spark, os.path.join(scratch_dir, "ckpt"))
+    together, seen = threading.Barrier(len(streams.BRONZE) + 1), set()
+
+    def replace(lake, layer, table, *rest):
+        together.wait(timeout=60)
+        seen.add(table)
+
+    monkeypatch.setattr(streams, "_replace", replace)
+    streams.apply_uploads(uploads(spark), fresh_lake(spark, scratch_dir))
+    assert seen == {*streams.BRONZE, streams.ITEMS}
+
+
 def test_stream_restart_resumes_from_checkpoint(spark, scratch_dir):
     ensure_checkpoint_dir(spark, os.path.join(scratch_dir, "ckpt"))
     up = uploads(spark)
