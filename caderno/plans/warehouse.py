@@ -106,6 +106,7 @@ def _activity_ids(spark: SparkSession, root: str, dim: DataFrame, subjects: Data
 def daily_activity_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of each subject's tracked activity per day."""
     items, dim = _items_and_dimension(spark, root)
+    dim = dim.checkpoint()  # for both readers; each would count all items again
     fact = FT.diet_fact(items, dim)
     return FT.daily_activity_hours(fact, _activity_ids(spark, root, dim, fact))
 
