@@ -36,7 +36,8 @@ def strip_ws(col: Column) -> Column:
 
 def has_non_ws(col: Column) -> Column:
     """True when the text holds at least one character that is not white space."""
-    return F.ltrim(col, F.lit(WS_CHARS)) != ""
+    # Most texts start with a printable ASCII character, which two comparisons tell without trimming.
+    return ((col >= "!") & (col < "\x7f")) | (F.ltrim(col, F.lit(WS_CHARS)) != "")
 
 
 # Grave, acute, circumflex, tilde and cedilla: all that most accented notes hold.

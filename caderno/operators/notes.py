@@ -51,7 +51,7 @@ def fold_notes(current: DataFrame) -> DataFrame:
 
 
 def _title_of(first_line: Column) -> Column:
-    return strip_ws(F.regexp_replace(first_line, "#", ""))
+    return strip_ws(F.replace(first_line, F.lit("#"), F.lit("")))
 
 
 def _sections(folded: Column) -> Column:
@@ -77,20 +77,26 @@ def _sections(folded: Column) -> Column:
 
 def _checklist_entry(section: Column, line: Column, line_no: Column) -> Column:
     done = F.when(line.contains(DONE_MARK), F.lit(True)).when(line.contains(OPEN_MARK), F.lit(False))
-    unmarked = F.when(
-        done & line.startswith(DONE_MARK), F.substring(line, len(DONE_MARK) + 1, 1 << 30)
-    ).when(~done & line.startswith(OPEN_MARK), F.substring(line, len(OPEN_MARK) + 1, 1 << 30))
-    item = F.when(done.isNotNull(), strip_ws(F.coalesce(unmarked, line)))
     return F.struct(
         section["section_no"].alias("section_no"),
         line_no.alias("line_no"),
         section["title"].alias("title"),
         line.alias("line"),
         done.alias("done"),
-        item.alias("item"),
     )
 
 
+def _item(line: Column, done: Column) -> Column:
+    """Text of a checklist line without its leading mark; NULL for a line without any mark.
+
+    Taken after the lines have become rows, where it is compiled; inside the arrays it would be interpreted.
+    """
+    unmarked = F.when(
+        done & line.startswith(DONE_MARK), F.substring(line, len(DONE_MARK) + 1, 1 << 30)
+    ).when(~done & line.startswith(OPEN_MARK), F.substring(line, len(OPEN_MARK) + 1, 1 << 30))
+    return F.when(done.isNotNull(), strip_ws(F.coalesce(unmarked, line)))
+
+
 def _checklist(sections: Column) -> Column:
     """Body lines of task and meal sections, in (section_no, line_no) order."""
     listed = F.filter(sections, lambda s: s["title"].isin(*CHECKLIST_TITLES))
@@ -105,8 +111,9 @@ def _checklist(sections: Column) -> Column:
 
 
 def _offence(entry: Column) -> Column:
+    # Marks hold no colon, so the line has one exactly when its item has.
     return entry["done"].isNull() | (
-        (entry["title"] == TASKS) & ~entry["item"].contains(":")
+        (entry["title"] == TASKS) & ~entry["line"].contains(":")
     )
 
 
@@ -126,7 +133,9 @@ def parse_notes(current: DataFrame) -> DataFrame:
         "uploaded_at",
         _sections(F.col("folded")).alias("sections"),
     ).withColumn("checklist", _checklist(F.col("sections")))
-    first_bad = F.try_element_at(F.filter("checklist", _offence), F.lit(1))
+    # A column of its own, so that the checklist is searched once.
+    first_bad = F.col("first_bad")
+    parsed = parsed.withColumn("first_bad", F.try_element_at(F.filter("checklist", _offence), F.lit(1)))
     return parsed.withColumn(
         "reject_reason",
         F.when(
@@ -135,7 +144,7 @@ def parse_notes(current: DataFrame) -> DataFrame:
                 F.lit("task_without_colon")
             ),
         ),
-    ).withColumn("reject_line", first_bad["line"])
+    ).withColumn("reject_line", first_bad["line"]).drop("first_bad")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -177,7 +186,7 @@ def extract_checklist(parsed: DataFrame) -> DataFrame:
         F.col("line_no").cast("int").alias("line_no"),
         "title",
         "done",
-        "item",
+        _item(F.col("line"), F.col("done")).alias("item"),
     )
 
 
@@ -191,15 +200,19 @@ def quarantine_notes(parsed: DataFrame) -> DataFrame:
 
 def _section_items(parsed: DataFrame, title: str) -> DataFrame:
     items = F.filter("checklist", lambda e: e["title"] == title)
-    return parsed.select(
+    rows = parsed.select(
         *NOTE_KEY, "data_referencia", F.posexplode(_if_accepted(items)).alias("ordem", "e")
     )
+    done = F.col("e.done")
+    return rows.select(
+        *NOTE_KEY, "data_referencia", "ordem", done.alias("done"), _item(F.col("e.line"), done).alias("item")
+    )
 
 
 def extract_tasks(parsed: DataFrame) -> DataFrame:
     """Bronze task table: category, description and trailing-plus effort of each task item."""
     rows = _section_items(parsed, TASKS)
-    item = F.col("e.item")
+    item = F.col("item")
     colon = F.instr(item, ":")
     rest = strip_ws(item.substr(colon + 1, F.lit(1 << 30)))
     token = F.substring_index(rest, " ", -1)
@@ -208,7 +221,7 @@ def extract_tasks(parsed: DataFrame) -> DataFrame:
         *NOTE_KEY,
         F.col("ordem").cast("bigint").alias("ordem"),
         "data_referencia",
-        F.col("e.done").alias("foi_feito"),
+        F.col("done").alias("foi_feito"),
         strip_ws(item.substr(F.lit(1), colon - 1)).alias("categoria"),
         F.when(is_effort, strip_ws(rest.substr(F.lit(1), F.length(rest) - F.length(token))))
         .otherwise(rest)
@@ -224,9 +237,9 @@ def extract_meals(parsed: DataFrame) -> DataFrame:
         *NOTE_KEY,
         F.col("ordem").cast("bigint").alias("ordem"),
         "data_referencia",
-        F.col("e.done").alias("foi_feito"),
-        F.col("e.item").startswith("[").alias("eh_meta"),
-        F.col("e.item").alias("descricao"),
+        F.col("done").alias("foi_feito"),
+        F.col("item").startswith("[").alias("eh_meta"),
+        F.col("item").alias("descricao"),
     )
 
 

@@ -39,9 +39,11 @@ def shared_parse(spark: SparkSession, root: str) -> DataFrame:
     labels_only = F.filter(
         "sections", lambda s: ~s["title"].isin(N.TASKS, N.MEALS, N.REFLECTION)
     )
+    # Line and section numbers are left out too: the lines stay in order without them.
+    entries = F.transform("checklist", lambda e: F.struct(e["title"].alias("title"), e["line"].alias("line"), e["done"].alias("done")))
     trimmed = parsed.select(
         "subject_id", "nome_arquivo", "data_referencia", "uploaded_at",
-        labels_only.alias("sections"), "checklist", "reject_reason", "reject_line",
+        labels_only.alias("sections"), entries.alias("checklist"), "reject_reason", "reject_line",
     )
     return trimmed.checkpoint(eager=True)
 

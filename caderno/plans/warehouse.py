@@ -115,9 +115,11 @@ def _health(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
     """Labels, enriched health and the health fact over one shared parse."""
     parsed = B.shared_parse(spark, root)
     items, dim = _items_and_dimension(spark, root, parsed)
+    dim = dim.checkpoint()  # for both readers; each would count all items again
     fact = FT.diet_fact(items, dim)
     labels = N.extract_attributes(parsed)
-    health = H.enrich_health(labels, tables.profiles(spark, root))
+    # Read for its subjects and for the fact: without the checkpoint both would extract all labels again.
+    health = H.enrich_health(labels, tables.profiles(spark, root)).checkpoint()
     daily = FT.daily_measures(fact, _activity_ids(spark, root, dim, health))
     return labels, health, FT.health_fact(health, daily)
 
