@@ -144,8 +144,12 @@ def conform_dimension(df: DataFrame) -> DataFrame:
 
 def load_food_dimension(items: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored dimension rows unchanged plus one pending row per new food."""
-    canonical = canonical_unit(count_food_units(items))
-    new_rows = new_dimension_rows(new_food_keys(canonical, stored))
+    return extend_dimension(count_food_units(items), stored)
+
+
+def extend_dimension(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`load_food_dimension` from the items already counted by food and unit."""
+    new_rows = new_dimension_rows(new_food_keys(canonical_unit(counts), stored))
     return conform_dimension(stored).unionByName(new_rows)
 
 

@@ -166,20 +166,13 @@ def parse_quantity(item: Column, rules=None) -> Column:
 
 
 def extract_quantities(parts: DataFrame, rules=None) -> DataFrame:
-    """Quantity text, unit code and food of every item part.
+    """Quantity text, unit code and food in place of every part's ``item``.
 
     The three come out of a generator, which matches the patterns once per part. As plain
     columns each would match them again, and so would every filter on one of them.
     """
-    return parts.select(
-        *MEAL_KEY,
-        "item_no",
-        "part_no",
-        "data_referencia",
-        "eh_meta",
-        "tem_com_com_digito",
-        F.inline(F.array(parse_quantity(F.col("item"), rules))),
-    )
+    others = [c for c in parts.columns if c != "item"]
+    return parts.select(*others, F.inline(F.array(parse_quantity(F.col("item"), rules))))
 
 
 def _lookup(mapping: dict, key: Column) -> Column:
@@ -225,15 +218,32 @@ ITEM_COLUMNS = [
 ]
 
 
-def enrich_meals(meals: DataFrame) -> DataFrame:
-    """Bronze meals to one typed row per food item (all steps, in the order that matters)."""
+def item_parts(meals: DataFrame) -> DataFrame:
+    """Bronze meals to one row per food item, whose text is still to be read."""
     return (
         meals.transform(select_done_meals)
         .transform(singularize_words)
         .transform(split_meal_items)
         .transform(split_compound_items)
-        .transform(extract_quantities)
-        .transform(convert_units)
-        .transform(normalize_units)
-        .select(*ITEM_COLUMNS)
     )
+
+
+def read_items(parts: DataFrame) -> DataFrame:
+    """The text of each item read into a typed quantity, a unit and a food."""
+    return parts.transform(extract_quantities).transform(convert_units).transform(normalize_units)
+
+
+def enrich_meals(meals: DataFrame) -> DataFrame:
+    """Bronze meals to one typed row per food item (all steps, in the order that matters)."""
+    return meals.transform(item_parts).transform(read_items).select(*ITEM_COLUMNS)
+
+
+def count_food_units(meals: DataFrame) -> DataFrame:
+    """Items per (food, unit) of bronze meals, as counted over :func:`enrich_meals`.
+
+    Equal item texts are counted first, so that the patterns run once for each text. Most
+    items repeat a text: people eat the same things again and again.
+    """
+    texts = meals.transform(item_parts).groupBy("item").agg(F.count(F.lit(1)).alias("itens"))
+    foods = texts.transform(read_items).filter(F.col("alimento").isNotNull())
+    return foods.groupBy("alimento", "unidade").agg(F.sum("itens").alias("quantidade"))

@@ -35,7 +35,7 @@ DEFAULT_LOAD_TIME = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
 def count_food_units(spark: SparkSession, root: str) -> DataFrame:
     """Item count per (food, unit): the frequency that decides the leading unit."""
-    return D.count_food_units(B.enrich_meals(spark, root))
+    return M.count_food_units(B.extract_meals(spark, root))
 
 
 def canonical_unit(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def new_food_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def load_food_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Stored dimension plus new foods as pending rows with their leading unit."""
-    return D.load_food_dimension(B.enrich_meals(spark, root), tables.food_catalog(spark, root))
+    return D.extend_dimension(count_food_units(spark, root), tables.food_catalog(spark, root))
 
 
 def dimension_unit_drift(spark: SparkSession, root: str) -> DataFrame:
